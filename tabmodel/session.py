@@ -66,6 +66,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back.
 
@@ -74,3 +94,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Independent model fits run as concurrent Spark jobs; this bounds how many.
+MAX_CONCURRENT_JOBS = 6
+
+
+def run_concurrently(tasks, max_workers: int = MAX_CONCURRENT_JOBS) -> list:
+    """Run independent callables (each submitting its own Spark jobs) in a bounded pool.
+
+    Results come back in task order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
