@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmodel.operators.clean import qcol
+from tabmodel.session import ship_package
 
 # Largest block of rows on either side of one distance matrix (2048 x 2048
 # doubles is 32 MiB per matrix).
@@ -99,6 +100,7 @@ def nearest_neighbours(query: DataFrame, train: DataFrame, key: str, features: S
     A null feature, or k above the training rows a query row may meet, is an
     error.
     """
+    ship_package(query.sparkSession)
     features = list(features)
     d = len(features)
     n_query = query.count()

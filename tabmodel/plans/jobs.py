@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmodel.operators import clean, profile, relational, stats, validate
+from tabmodel.operators import approx_knn, clean, profile, relational, stats, validate
 from tabmodel.plans import knn_study, prepare
 from tabmodel.plans.study import KEY, Study
 from tabmodel.plans.tracts import upsert_tracts
@@ -238,6 +238,13 @@ def knn_distance_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return knn_study.holdout_predictions(study, feats, knn_study.BASELINE_K, "distance")
 
 
+def approx_knn_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row predictions from a pruned neighbour search, each distance within 5% of exact."""
+    study, feats = _study_features(spark, folder)
+    return knn_study.holdout_predictions(study, feats, knn_study.BASELINE_K, "uniform",
+                                         epsilon=approx_knn.DEFAULT_EPSILON)
+
+
 def nearest_training_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Every test row's five nearest training rows, with distances."""
     study, feats = _study_features(spark, folder)
@@ -321,3 +328,30 @@ def knn_report(spark: SparkSession, folder: str) -> DataFrame:
 def knn_report_study_table(spark: SparkSession, folder: str) -> DataFrame:
     """Three-stage neighbour report on the main modelling table."""
     return knn_study.knn_report(Study(spark, folder))
+
+
+# ---------------------------------------------------------------- streams and files
+
+def incremental_area_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The area roll-up kept up to date from tract rows read as a stream."""
+    from tabmodel.streaming.tracts import incremental_rollup
+    schema = tables.read_table(spark, folder, tables.TRACTS).schema
+    return incremental_rollup(spark, tables.table_glob(folder, tables.TRACTS), schema,
+                              _out(spark, folder, "incremental_rollup"))
+
+
+def streaming_tract_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Tract validation applied to rows read as a stream; returns the quarantine."""
+    from tabmodel.streaming.tracts import streaming_validation
+    schema = tables.read_table(spark, folder, tables.TRACTS).schema
+    return streaming_validation(spark, tables.table_glob(folder, tables.TRACTS), schema,
+                                _out(spark, folder, "streaming_validation"))
+
+
+def write_rollup_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The area roll-up exported as workbooks, then read back from them."""
+    from tabmodel.sources import xlsx
+    rollup = prepare.rollup_tracts(tables.read_table(spark, folder, tables.TRACTS))
+    target = _out(spark, folder, "rollup_workbooks")
+    xlsx.write_workbooks(rollup, target)
+    return xlsx.read_export(spark, target, rollup.schema)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabmodel.operators.approx_knn import approximate_neighbours
 from tabmodel.operators.knn import grid_votes, nearest_neighbours, vote
 from tabmodel.operators.metrics import confusion_counts, holdout_scores, rates, roc_auc
 from tabmodel.plans.prepare import AREA_KEY, LABEL, ROW_ID
@@ -25,17 +26,23 @@ CV_FOLDS = 5
 CANDIDATE = ["n_neighbors", "weights"]
 
 
-def holdout_neighbours(study: Study, features: Sequence[str], k: int = BASELINE_K) -> DataFrame:
-    """query_key, rank, neighbour_key, neighbour_label, distance for test rows."""
+def holdout_neighbours(study: Study, features: Sequence[str], k: int = BASELINE_K,
+                       epsilon: float | None = None) -> DataFrame:
+    """query_key, rank, neighbour_key, neighbour_label, distance for test rows.
+
+    With ``epsilon``, the pruned approximate search replaces the exact one.
+    """
     rows = study.with_split()
-    return nearest_neighbours(rows.filter("is_test"), rows.filter(~F.col("is_test")),
-                              KEY, features, LABEL, k)
+    test, train = rows.filter("is_test"), rows.filter(~F.col("is_test"))
+    if epsilon is not None:
+        return approximate_neighbours(test, train, KEY, features, LABEL, k, epsilon)
+    return nearest_neighbours(test, train, KEY, features, LABEL, k)
 
 
 def holdout_predictions(study: Study, features: Sequence[str], k: int = BASELINE_K,
-                        weights: str = "uniform") -> DataFrame:
+                        weights: str = "uniform", epsilon: float | None = None) -> DataFrame:
     """NAME, OBJECTID, Obese, probability, prediction for every test row."""
-    votes = vote(holdout_neighbours(study, features, k), k, weights)
+    votes = vote(holdout_neighbours(study, features, k, epsilon), k, weights)
     test = study.split().filter("is_test").select(KEY, AREA_KEY, ROW_ID, LABEL)
     return (test.join(votes, test[KEY] == votes["query_key"])
             .select(AREA_KEY, ROW_ID, LABEL, "probability", "prediction"))

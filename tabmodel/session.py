@@ -66,6 +66,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path for Python file IO; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -113,3 +122,33 @@ def run_concurrently(tasks, max_workers: int = MAX_CONCURRENT_JOBS) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tabmodel`` importable by every executor's Python workers.
+
+    Operators that run Python on executors (Arrow-batched NumPy kernels)
+    call this first.  The package is zipped once per application on the
+    Spark driver and distributed with ``addPyFile``.
+    """
+    import zipfile
+
+    import tabmodel
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(tabmodel.__file__))
+    root = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tabmodel-code-"), "tabmodel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)

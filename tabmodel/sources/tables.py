@@ -21,3 +21,15 @@ def study_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     """The three raw inputs: tracts, survey and health outcomes."""
     return (read_table(spark, folder, TRACTS), read_table(spark, folder, SURVEY),
             read_table(spark, folder, HEALTH))
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A path pattern a streaming file source can watch for table ``name``.
+
+    A table stored as a folder of files is watched as that folder; a table
+    stored as one file is matched by a pattern naming exactly that file.
+    """
+    path = os.path.join(folder, f"{name}.parquet")
+    if os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
