@@ -1,4 +1,4 @@
-"""Each job equals the reference SQL that states its result, on the sf0.01 tables."""
+"""Each job equals the reference SQL that states its result, on the sf0.01 tables and on\nsmall tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -44,6 +44,47 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(CASES[name](spark, sf001), expected)
 
 
+# Reference SQL whose result does not name columns that survive pruning on
+# the sf tables; the rest is checked on the odd tables by the tests below.
+SCHEMA_FREE = (
+    "descriptive_rows_removed", "survey_without_marker_columns", "tracts_without_county",
+    "obesity_label", "area_rollup", "area_rollup_named", "current_tracts",
+    "current_area_rollup", "quarantined_tracts", "unmatched_area_names", "merged_sources",
+)
+
+
+@pytest.mark.parametrize("name", SCHEMA_FREE)
+def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
+    expected = duckdb_result(odd, reference_sql(name))
+    assert_same(CASES[name](spark, odd), expected)
+
+
+def test_null_pruning_keeps_exactly_the_complete_columns_on_odd_tables(spark, odd):
+    columns = duckdb_result(odd, "SELECT * FROM area_survey LIMIT 0").columns
+    counts = duckdb_result(odd, "SELECT " + ", ".join(f'COUNT(*) - COUNT("{c}") AS "{c}"' for c in columns)
+                           + " FROM area_survey")
+    complete = [c for c in columns if int(counts[c].iloc[0]) == 0]
+    expected = duckdb_result(odd, "SELECT " + ", ".join(f'"{c}"' for c in complete) + " FROM area_survey")
+    assert_same(jobs.drop_null_columns(spark, odd), expected)
+
+
+@pytest.mark.parametrize("job", [jobs.prepare_modelling_table, jobs.label_balance, jobs.holdout_split])
+def test_pruned_label_source_fails_naming_it(spark, odd, job):
+    # The odd health table holds a null Obesity rate, so null pruning removes it.
+    with pytest.raises(ValueError, match="Obesity"):
+        job(spark, odd).collect()
+
+
+def test_late_label_keeps_health_nulls_on_odd_tables(spark, odd):
+    table = jobs.prepare_modelling_table_late_label(spark, odd)
+    expected = duckdb_result(odd, """
+        WITH s AS (SELECT NAME FROM area_survey WHERE GEO_ID IS DISTINCT FROM 'Geography'),
+             r AS (SELECT DISTINCT State AS NAME FROM food_access_tracts)
+        SELECT h.NAME, h.OBJECTID, (CASE WHEN h.Obesity >= 30 THEN 1 ELSE 0 END)::INTEGER AS Obese
+        FROM health_outcomes h JOIN s ON h.NAME = s.NAME JOIN r ON h.NAME = r.NAME""")
+    assert_same(table.select("NAME", "OBJECTID", "Obese"), expected)
+
+
 def test_ranked_correlations_match(spark, sf001):
     expected = duckdb_result(sf001, reference_sql("target_correlations"))
     assert_same(jobs.target_correlation_report(spark, sf001), expected[expected["rank"] <= 10])
