@@ -186,6 +186,31 @@ def test_rbf_svm_separates_rings(spark):
     assert acc >= 0.95
 
 
+@pytest.mark.parametrize("c", [0.1, 1.0, 10.0])
+def test_svm_solution_meets_the_optimality_conditions(spark, c):
+    # Overlapping classes, a repeated row and one lone positive far away.
+    rng = np.random.default_rng(11)
+    xs = np.vstack([rng.normal(0.0, 1.0, size=(30, 2)), rng.normal(1.0, 1.0, size=(30, 2)), [[8.0, 8.0]]])
+    labels = [0] * 30 + [1] * 30 + [1]
+    rows = [(f"k{i:02d}", float(a), float(b), lab) for i, ((a, b), lab) in enumerate(zip(xs, labels))]
+    rows.append(("k99", rows[0][1], rows[0][2], 1))
+    xs = np.vstack([xs, xs[:1]])
+    y = np.array([2.0 * r[3] - 1.0 for r in rows])
+    df = spark.createDataFrame(rows, "key string, a double, b double, label int").repartition(3)
+    model = svm.fit_svm(df, "key", ["a", "b"], "label", c, 0.5)
+    phi = model.fmap.transform_array(xs)
+    f = phi @ model.coef + model.intercept
+    active = y * f < 1
+    # Gradient of 1/2 |w|^2 + C sum max(0, 1 - y f)^2 in w and b, from first principles.
+    grad_w = model.coef - 2 * c * (phi[active].T @ (y[active] - f[active]))
+    grad_b = -2 * c * float((y[active] - f[active]).sum())
+    scale = 1.0 + np.abs(model.coef).max()
+    assert np.abs(grad_w).max() / scale < 1e-6 and abs(grad_b) < 1e-6 * (1 + 2 * c * len(rows))
+    assert model.steps < 30
+    scored = {r["key"]: r["score"] for r in model.decision(df, ["key"]).collect()}
+    assert np.allclose([scored[r[0]] for r in rows], f, atol=1e-8)
+
+
 def test_sigmoid_fit_is_monotone_probability(spark):
     df = spark.createDataFrame([(float(s), int(s > 0.3)) for s in np.linspace(-2, 2, 41)] + [(0.0, 1), (1.0, 0)],
                                "score double, label int")
