@@ -141,7 +141,8 @@ def knn_report(study: Study) -> DataFrame:
     base = holdout_report(study, feats, BASELINE_K, "uniform").select(
         F.lit("baseline_holdout").alias("stage"), F.lit(BASELINE_K).alias("n_neighbors"),
         F.lit("uniform").alias("weights"), "accuracy", "precision", "recall", "auc")
-    oof = out_of_fold_predictions(study, feats)
+    # Written once: the choice of candidate and the cross-validated row both read it.
+    oof = study._cached("knn_report_out_of_fold", lambda: out_of_fold_predictions(study, feats))
     k, weights = chosen(grid_scores(fold_metrics(oof)), "accuracy")
     cv = cross_validated_report(oof, k, weights).select(F.lit("tuned_cross_validated").alias("stage"), *cols[1:])
     tuned = holdout_report(study, feats, k, weights).select(
