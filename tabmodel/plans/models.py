@@ -138,9 +138,7 @@ def svm_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline RBF SVM (C 1, gamma 'scale') on the test rows, with calibrated probabilities."""
-    study = Study(spark, folder)
-    return _remember(study, "svm_baseline", lambda: materialize(
-        svm_predictions(study, SVM_BASELINE_C, SVM_BASELINE_GAMMA)))
+    return _svm_fitted(Study(spark, folder), SVM_BASELINE_C, SVM_BASELINE_GAMMA)
 
 
 def svm_baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,9 +153,14 @@ def svm_random_search(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(search, "C double, gamma string, mean_f1 double, rank int")
 
 
+def _svm_fitted(study: Study, c: float, gamma: str) -> DataFrame:
+    """Test-row predictions of one setting, fitted once per session (baseline and tuned may coincide)."""
+    return _remember(study, f"svm_predictions:{c!r}:{gamma}", lambda: materialize(svm_predictions(study, c, gamma)))
+
+
 def _svm_tuned(study: Study) -> DataFrame:
     c, gamma = svm_best(study)
-    return _remember(study, "svm_tuned", lambda: materialize(svm_predictions(study, c, gamma)))
+    return _svm_fitted(study, c, gamma)
 
 
 def svm_tuned_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
