@@ -211,6 +211,14 @@ def test_svm_solution_meets_the_optimality_conditions(spark, c):
     assert np.allclose([scored[r[0]] for r in rows], f, atol=1e-8)
 
 
+def test_svm_on_one_class_scores_every_row_that_class(spark):
+    rows = [(f"k{i}", float(i % 7), float(i % 3), 1) for i in range(25)] + [("k99", 0.0, 0.0, 1)]
+    df = spark.createDataFrame(rows, "key string, a double, b double, label int")
+    model = svm.fit_svm(df, "key", ["a", "b"], "label", 1.0, "scale")
+    scores = [r["score"] for r in model.decision(df, ["key"]).collect()]
+    assert len(scores) == len(rows) and all(s > 0 for s in scores)
+
+
 def test_sigmoid_fit_is_monotone_probability(spark):
     df = spark.createDataFrame([(float(s), int(s > 0.3)) for s in np.linspace(-2, 2, 41)] + [(0.0, 1), (1.0, 0)],
                                "score double, label int")
