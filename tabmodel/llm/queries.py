@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmodel.llm import licenses, minhash, mixing, pieces, quality, repeated_phrases, token_shards
+from tabmodel.llm import language_model, licenses, minhash, mixing, pieces, quality, repeated_phrases, token_shards, vectors
 from tabmodel.llm.words import word_array
 from tabmodel.sources.tables import read_table
 
@@ -56,3 +56,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings that are nearly parallel."""
+    return vectors.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under the language model and under word counts."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
