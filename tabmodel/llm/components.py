@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmodel.session import scratch_dir, write_table
 
 
+def least_linked(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For nodes on both sides of a link matrix, the least node that a chain of its links leads to.
+
+    Ties between thousands of nodes shrink to one link per node this way.
+    """
+    left, right = left.copy(), right.copy()
+    row, col = np.nonzero(linked)
+    before = None
+    while len(row) and before != (state := (int(left.sum()), int(right.sum()))):
+        before = state
+        np.minimum.at(left, row, right[col])
+        np.minimum.at(right, col, left[row])
+    return left, right
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = F.explode(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v"))))
     return links.select(ends.alias("e")).select("e.u", "e.v")

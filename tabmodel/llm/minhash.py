@@ -9,9 +9,10 @@ agrees between two documents with a probability equal to their weighted Jaccard
 similarity.  Bands of components propose pairs, and the multisets decide.
 
 Documents with equal multisets are one class from the start.  Within a band's
-bucket every document is compared with the bucket's first one only.  What that
-leaves open, pairs of different classes that the distances to the first one do
-not rule out, is compared in a second step.
+bucket every document is compared with the bucket's first one.  Buckets that
+this leaves in several classes are compared in full: small ones pair by pair,
+large ones in blocks, where matrix products count the common phrases and only
+one link per document leaves the task.
 
 A text of fewer than five words is one phrase.  Null texts and texts without
 words are alike only to themselves.
@@ -24,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.llm.components import connected_components
+from tabmodel.llm.components import connected_components, least_linked
 from tabmodel.llm.words import WordHasher, encoded, mix64, phrase_hashes, slices_by_bytes
 from tabmodel.session import scratch_dir, ship_package, write_table
 
@@ -35,6 +37,11 @@ PHRASE = 5
 BANDS = 25
 BAND_ROWS = 5
 COMPONENTS = BANDS * BAND_ROWS
+# Buckets of more documents are compared by matrix products, in blocks of so many documents.
+PAIRED_BUCKET = 16
+BLOCK = 1024
+# Up to so many candidates, 16 bytes each, the candidates' phrases are picked without a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 # Expected points per component in the first pass; a component without any gets a second one.
 _REACH = 8.0
 
@@ -171,6 +178,42 @@ def _compared(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return joined.withColumn("common", common).select("a", "b", (F.col("common") / (F.size("of_a") + F.size("of_b") - F.col("common"))).alias("similarity"))
 
 
+def _linked_block(table: pa.Table, threshold: float) -> pa.Table:
+    """Compare the two sides of a block by exact overlap; each linked document with the least one of its cluster."""
+    sides = []
+    for home in (False, True):
+        part = table.filter(pa.compute.equal(table["home"], home)).combine_chunks()
+        phrases = part["phrases"].combine_chunks()
+        sizes = np.diff(phrases.offsets.to_numpy())
+        sides.append((part["doc_id"].to_numpy(), sizes, np.repeat(np.arange(len(sizes)), sizes), phrases.flatten().to_numpy()))
+    (a, size_a, row_a, phrase_a), (b, size_b, row_b, phrase_b) = sides
+    shared = np.intersect1d(phrase_a, phrase_b)
+    common = np.zeros((len(a), len(b)), dtype=np.float32)
+    for start in range(0, len(shared), 2048):
+        part = shared[start : start + 2048]
+        found = []
+        for n, rows, phrases in ((len(a), row_a, phrase_a), (len(b), row_b, phrase_b)):
+            at = np.minimum(np.searchsorted(part, phrases), len(part) - 1)
+            hit = part[at] == phrases
+            has = np.zeros((n, len(part)), dtype=np.float32)
+            has[rows[hit], at[hit]] = 1
+            found.append(has)
+        common += found[0] @ found[1].T
+    root_a, root_b = least_linked(a, b, common >= threshold * (size_a[:, None] + size_b[None] - common))
+    return pa.table({"a": np.concatenate((a, b)), "b": np.concatenate((root_a, root_b))})
+
+
+def _links_in_large_buckets(buckets: DataFrame, phrases: DataFrame, threshold: float) -> DataFrame:
+    """Links of buckets that are too large to list their pairs: every block of a bucket meets itself and each later one."""
+    dealt = buckets.withColumn("blocks", F.ceil(F.col("n") / BLOCK)).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    sides = F.explode(F.concat(
+        F.transform(F.sequence("own", F.col("blocks") - 1), lambda k: F.struct(F.lit(False).alias("home"), F.col("own").alias("i"), k.alias("j"))),
+        F.transform(F.sequence(F.lit(0).cast("long"), "own"), lambda k: F.struct(F.lit(True).alias("home"), k.alias("i"), F.col("own").alias("j"))),
+    ))
+    blocks = dealt.select("band", "doc_id", sides.alias("side")).select("band", "doc_id", "side.*").join(phrases, "doc_id")
+    return blocks.groupBy("band", "i", "j").applyInArrow(lambda table: _linked_block(table, threshold), "a long, b long").filter("a != b").distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of every document: ``doc_id``, ``class_id`` (its least document) and ``kept`` (is it that one).
 
@@ -190,25 +233,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = firsts.select(F.col("first").alias("doc_id"))
     buckets = signatures.select("doc_id", "bands").join(distinct, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     leaders = buckets.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    buckets = written(buckets.join(leaders.select("band", "leader"), "band"), "buckets")
+    buckets = written(buckets.join(leaders, "band"), "buckets")
+    candidates = written(buckets.select("doc_id").distinct(), "candidates")
+    picked = F.broadcast(candidates) if candidates.count() <= MAX_BROADCAST_IDS else candidates
+    phrases = written(signatures.select("doc_id", "phrases").join(picked, "doc_id", "left_semi"), "candidate-phrases")
+
     to_leader = buckets.filter("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    compared = written(_compared(to_leader, signatures), "compared")
-    links = compared.filter(F.col("similarity") >= threshold).select("a", "b")
-    classes = connected_components(links)
-
-    # Pairs of different classes in one bucket are still open, unless their distances to the leader differ too much.
-    distances = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), (1 - F.col("similarity")).alias("distance"))
-    placed = buckets.filter("doc_id != leader").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    links = _compared(to_leader, phrases).filter(F.col("similarity") >= threshold).select("a", "b")
+    classes = written(connected_components(links), "classes")
+
+    placed = buckets.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    left_open = written(placed.join(mixed.select("band"), "band").join(distances, ["doc_id", "leader"]), "open-buckets")
+    left_open = written(placed.join(mixed.select("band"), "band").filter("n > 2"), "open-buckets")
     if not left_open.isEmpty():
-        a = left_open.select("band", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "distance")])
-        b = left_open.select("band", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "distance")])
-        near = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - threshold
-        pairs = a.join(b, "band").filter((F.col("component_a") < F.col("component_b")) & near)
-        more = _compared(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct(), signatures)
-        classes = connected_components(links.unionByName(more.filter(F.col("similarity") >= threshold).select("a", "b")))
+        small, large = left_open.filter(F.col("n") <= PAIRED_BUCKET), left_open.filter(F.col("n") > PAIRED_BUCKET)
+        other = small.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+        pairs = small.filter("doc_id != leader").join(other, "band").filter("component < of_b and b != leader")
+        more = _compared(pairs.select(F.col("doc_id").alias("a"), "b").distinct(), phrases).filter(F.col("similarity") >= threshold)
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        links = known.unionByName(more.select("a", "b")).unionByName(_links_in_large_buckets(large, phrases, threshold))
+        classes = connected_components(links)
     found = members.join(classes.withColumnRenamed("node", "first"), "first", "left")
     found = found.select("doc_id", F.coalesce("component", "first").alias("class_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("class_id"))

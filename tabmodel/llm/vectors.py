@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.llm.components import connected_components
+from tabmodel.llm.components import connected_components, least_linked
 from tabmodel.session import scratch_dir, ship_package, write_table
 
 # The codebooks are fitted on so many vectors at most, drawn by hash.
@@ -119,14 +119,7 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     near = x[guest] @ x[host].T >= similarity
     near |= ids[guest][:, None] == ids[host][None]
     links = near @ weight[host]
-    root_guest, root_host = ids[guest].copy(), ids[host].copy()
-    row, col = np.nonzero(near)
-    while len(row):
-        before = root_guest.sum() + root_host.sum()
-        np.minimum.at(root_guest, row, root_host[col])
-        np.minimum.at(root_host, col, root_guest[row])
-        if root_guest.sum() + root_host.sum() == before:
-            break
+    root_guest, root_host = least_linked(ids[guest], ids[host], near)
     return pa.table({
         "first": np.concatenate((ids[guest], ids[host])), "n": np.concatenate((links, np.zeros(len(host), dtype=np.int64))).astype(np.int64),
         "root": np.concatenate((root_guest, root_host)),
