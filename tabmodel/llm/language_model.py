@@ -36,7 +36,7 @@ OTHER, END = 0, 1
 SMOOTHING = 0.1
 
 
-def _word_hashes(batch: pa.RecordBatch, hasher: WordHasher, limit: int = 16_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _word_hashes(batch: pa.RecordBatch, hasher: WordHasher, limit: int = 4_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     texts = [t.lower() for t in encoded(batch["text"].to_pylist())]
     for a, b in slices_by_bytes(texts, limit):
         hashes, offsets = hasher(texts[a:b])
@@ -50,7 +50,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for _, _, hashes, _ in _word_hashes(batch, hasher):
+            for _, _, hashes, _ in _word_hashes(batch, hasher, 8_000_000):
                 words, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], names=["word", "n"])
 
@@ -101,7 +101,7 @@ def _token_runs(hashes: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
     """Each text as the network's tokens, closed with an end."""
     at, known = vocabulary.find(hashes)
     tokens = np.where(known, vocabulary.tokens[at] if len(vocabulary.tokens) else OTHER, OTHER)
-    closed = np.insert(tokens, offsets[1:], END)
+    closed = np.insert(tokens.astype(np.int32), offsets[1:], END)
     return np.split(closed, (offsets[1:] + np.arange(1, len(offsets)))[:-1])
 
 
@@ -154,7 +154,7 @@ def score_documents(docs: DataFrame, training_words: int = 3_000_000) -> DataFra
     vocabulary = frequent_words(counts, training.count())
     weights = spark.sparkContext.broadcast(fit_network(training, vocabulary, training_words))
     known = spark.sparkContext.broadcast(vocabulary)
-    names = ["doc_id", "n_tokens", "n_known", "n_other", "head_base", "other_base", "network", "rare"]
+    names = ["doc_id", "n_tokens", "n_known", "n_other", "head_base", "other_base", "rare", "network"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, words = WordHasher(), known.value
@@ -162,6 +162,8 @@ def score_documents(docs: DataFrame, training_words: int = 3_000_000) -> DataFra
         model.unpack(weights.value)
         end_base, ends_known = float(words.log_share(words.n_ends)), int(words.n_ends > 0)
         for batch in batches:
+            # Texts are hashed in slices, but scored together: the more side by side, the faster.
+            parts, runs = [], []
             for a, b, hashes, offsets in _word_hashes(batch, hasher):
                 n = b - a
                 owner = np.repeat(np.arange(n), np.diff(offsets))
@@ -172,18 +174,20 @@ def score_documents(docs: DataFrame, training_words: int = 3_000_000) -> DataFra
                 def per_text(x: np.ndarray) -> np.ndarray:
                     return np.bincount(owner, weights=x, minlength=n)
 
-                rare = hashes[~frequent]
                 bounds = np.concatenate(([0], np.cumsum(np.bincount(owner[~frequent], minlength=n)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
+                runs += _token_runs(hashes, offsets, words)
+                parts.append(pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(a, n), pa.array(np.diff(offsets) + 1),
                     pa.array(per_text(frequent).astype(np.int64) + ends_known), pa.array(per_text(other).astype(np.int64)),
                     pa.array(per_text(share) + end_base), pa.array(per_text(share * other)),
-                    pa.array(model.score(_token_runs(hashes, offsets, words), END)),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(rare)),
-                ], names=names)
+                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[~frequent])),
+                ], names=names[:-1]))
+            if parts:
+                table = pa.Table.from_batches(parts).append_column("network", pa.array(model.score(runs, END)))
+                yield from table.combine_chunks().to_batches()
 
     scored = rows.mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, n_other long, head_base double, other_base double, network double, rare array<long>"
+        score, "doc_id long, n_tokens long, n_known long, n_other long, head_base double, other_base double, rare array<long>, network double"
     )
     scored = write_table(scored, scratch_dir(spark, "scored"))
 
