@@ -126,7 +126,8 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary, training_words: int) ->
     order = F.xxhash64(F.lit("order"), "doc_id")
     sample = write_table(drawn.select("doc_id", "text"), scratch_dir(spark, "training-sample"))
     fitted = sample.repartition(1).sortWithinPartitions(order, "doc_id").select("text").mapInArrow(train, "weights binary")
-    return bytes(write_table(fitted, scratch_dir(spark, "network")).first()["weights"])
+    found = write_table(fitted, scratch_dir(spark, "network")).first()
+    return bytes(found["weights"]) if found else _network(vocabulary).packed()
 
 
 def _network(vocabulary: Vocabulary) -> RecurrentModel:

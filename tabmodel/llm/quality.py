@@ -20,15 +20,13 @@ from tabmodel.llm.words import BLANKS, bind, word_array
 # Words in a window; a window found twice in a text marks all its words as repeated.
 WINDOW = 8
 
-_n = F.col("n_words")
-
-# The rules in bit order: a rule's condition is true where a document fails it.
-RULES: dict[str, Column] = {
-    "few_words": _n < 20,
-    "repeated_phrases": 100 * F.col("n_repeat_words") > 30 * _n,
-    "symbols": 10 * F.col("n_symbols") > _n,
-    "word_length": (F.col("word_chars") < 3 * _n) | (F.col("word_chars") > 10 * _n),
-    "repeated_lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
+# The rules in bit order, as SQL over the measurements: true where a document fails.
+RULES: dict[str, str] = {
+    "few_words": "n_words < 20",
+    "repeated_phrases": "100 * n_repeat_words > 30 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "word_length": "word_chars < 3 * n_words or word_chars > 10 * n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
 }
 
 # Policies by version: the rules whose failure rejects a document.
@@ -95,7 +93,7 @@ def quality_ledger(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
         "doc_id", *carried, "m.n_words", "m.word_chars", "m.n_symbols",
         F.col("m.lines.n").alias("n_lines"), F.col("m.lines.dup").alias("n_dup_lines"), "m.n_repeat_words",
     )
-    bits = [F.when(failing, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failing in enumerate(RULES.values())]
+    bits = [F.when(F.expr(failing), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, failing in enumerate(RULES.values())]
     return ledger.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
