@@ -76,9 +76,10 @@ def svm_predictions(study: Study, c: float, gamma: str | float, max_landmarks: i
     """NAME, OBJECTID, Obese, score, probability, prediction for every test row."""
     train, test, feats = _rows(study)
     model, sig = _calibrated(study, train, feats, c, gamma)
+    a, b = svm.increasing_sigmoid(sig)
     scored = model.decision(test, [AREA_KEY, ROW_ID, LABEL])
     return scored.select(AREA_KEY, ROW_ID, LABEL, "score",
-                         svm.sigmoid_probability(F.col("score"), sig["a"], sig["b"]).alias("probability"),
+                         svm.sigmoid_probability(F.col("score"), a, b).alias("probability"),
                          F.when(F.col("score") > 0, 1).otherwise(0).cast("int").alias("prediction"))
 
 

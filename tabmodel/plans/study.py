@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabmodel.operators.clean import drop_null_columns, qcol
@@ -25,16 +25,26 @@ from tabmodel.plans.prepare import (
     prepare_modelling_table,
     row_key,
 )
-from tabmodel.session import output_dir, write_table
-from tabmodel.sources.tables import study_tables
+from tabmodel.session import input_state, output_dir, write_table
+from tabmodel.sources.tables import HEALTH, SURVEY, TRACTS, study_tables
 
 TEST_SIZE = 0.2
 SPLIT_SEED = 42
 KEY = "rk"
 
+# Stands between the key that repeated rows share and a row's number among them.
+_COPY = "\x1f"
+
 _written: dict[tuple[str, str, str], str] = {}
 
 
+def _numbered(table: DataFrame) -> DataFrame:
+    """Add ``rk``: the row key, with a number behind it for the second and later rows that share it."""
+    shared = row_key(table)
+    copy = F.row_number().over(Window.partitionBy(shared).orderBy(F.xxhash64(*[qcol(c) for c in table.columns])))
+    return table.withColumn(KEY, F.when(copy == 1, shared).otherwise(F.concat(shared, F.lit(_COPY), copy.cast("string"))))
+
+
 class Study:
     """Tables of one study run over the raw tables in ``folder``."""
 
@@ -42,7 +52,8 @@ class Study:
         self.spark = spark
         self.folder = folder
         self.variant = variant
-        tag = hashlib.sha1(f"{folder}|{variant}".encode()).hexdigest()[:12]
+        state = input_state(spark, [f"{folder}/{t}.parquet" for t in (TRACTS, SURVEY, HEALTH)])
+        tag = hashlib.sha1(f"{folder}|{variant}|{state}".encode()).hexdigest()[:12]
         self.out = output_dir(spark, f"study-{tag}")
 
     def _cached(self, name: str, build) -> DataFrame:
@@ -64,8 +75,7 @@ class Study:
         """The modelling table, with the row key ``rk``."""
         def build():
             prep = prepare_modelling_table if self.variant == "main" else prepare_late_label
-            t = prep(*self.raw())
-            return t.withColumn(KEY, row_key(t))
+            return _numbered(prep(*self.raw()))
         return self._cached("modelling_table", build)
 
     def modelling_rows(self) -> DataFrame:
@@ -83,7 +93,7 @@ class Study:
         """rk, NAME, OBJECTID, Obese, is_test for every modelling row."""
         def build():
             rows = self.table().select(KEY, AREA_KEY, ROW_ID, LABEL)
-            return holdout_split(rows, F.col(KEY), TEST_SIZE, SPLIT_SEED)
+            return holdout_split(rows, F.substring_index(KEY, _COPY, 1), TEST_SIZE, SPLIT_SEED)
         return self._cached("holdout_split", build)
 
     def folds(self, k: int) -> DataFrame:

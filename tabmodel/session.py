@@ -95,6 +95,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and times of the files at ``paths``: changes whenever a table is written anew."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            found += [f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)]
+    return ",".join(sorted(found))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back.
 

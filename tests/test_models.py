@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tabmodel.operators import svm
 from tabmodel.plans import jobs, models
 from tabmodel.plans.study import Study
 from tabmodel.plans.prepare import LABEL
@@ -102,3 +103,16 @@ def test_forest_beats_chance_at_scale(spark):
     assert auc > 0.6
     preds = models.random_forest_predictions(spark, folder)
     assert preds.filter(F.col(LABEL).isNull()).count() == 0
+
+
+def test_split_and_folds_keep_repeated_rows_single(spark, odd):
+    study = Study(spark, odd, "late")
+    n = study.table().count()
+    assert study.with_split().count() == n and study.with_folds(5).count() == n
+    assert study.table().select("rk").distinct().count() == n
+
+
+def test_sigmoid_never_falls():
+    assert svm.increasing_sigmoid({"a": -2.0, "b": 0.5, "n_pos": 3, "n_neg": 4}) == (-2.0, 0.5)
+    a, b = svm.increasing_sigmoid({"a": 2.95, "b": 0.5, "n_pos": 10, "n_neg": 10})
+    assert a == 0.0 and abs(b) < 1e-12

@@ -182,3 +182,20 @@ def test_approximate_neighbours_within_bound(spark, epsilon, block_rows):
         exact = nearest_neighbours(qdf, tdf, "key", ["a", "b", "c"], "y", k).toPandas()
         merged = exact.merge(got, on=["query_key", "rank"])
         assert (merged["distance_x"] == merged["distance_y"]).all()
+
+
+def test_workbook_text_survives_control_characters():
+    # Made-up cells with characters that XML drops or changes.
+    texts = ["x\x0by", "p\r\nq", "_x000D_", "_", "a\tb", "\x00"]
+    data = xlsx.encode_workbook([("s", ["t"], [[t] for t in texts])])
+    assert [row[0] for row in xlsx.decode_first_sheet(data)[1]] == texts
+
+
+def test_faulty_workbooks_give_no_rows(spark):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("t", T.StringType())])
+    good = xlsx.encode_workbook([("s", ["n", "t"], [[1, "a"], [2, "n/a"]])])
+    # Deliberately corrupted for the test: a remark typed over a number in the last row.
+    typed_over = xlsx.encode_workbook([("s", ["n", "t"], [[1, "a"]] * 5 + [["see note", "b"]])])
+    files = spark.createDataFrame([("good", good), ("typed over", typed_over), ("cut off", good[:200])], "path string, content binary")
+    found = xlsx.decode_workbooks(files, schema).groupBy(xlsx.PATH).agg(F.count("n"), F.count(xlsx.ERROR)).collect()
+    assert {tuple(r) for r in found} == {("good", 2, 0), ("typed over", 0, 1), ("cut off", 0, 1)}
