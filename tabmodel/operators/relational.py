@@ -16,13 +16,15 @@ def _present(df: DataFrame, name: str):
     return F.when(~F.isnan(c), c) if is_float_type(df.schema[name].dataType) else c
 
 
-def group_aggregate(df: DataFrame, key: str, sums: Sequence[str] = (), means: Sequence[str] = ()) -> DataFrame:
+def group_aggregate(df: DataFrame, key: str, sums: Sequence[str] = (), means: Sequence[str] = (),
+                    missing: str | None = None) -> DataFrame:
     """Roll rows up by ``key``: named sums and plain (unweighted) means.
 
     Rows with a null key are dropped and missing cells (null or NaN) are
     skipped; an all-missing group sums to 0 and has a null mean.  Spark's
     partial aggregation combines rows map-side, so a key holding a large
-    share of rows costs no more shuffle than any other.
+    share of rows costs no more shuffle than any other.  ``missing`` names an
+    added struct that counts the missing cells of each rolled-up column.
     """
     aggs = []
     for name in sums:
@@ -32,6 +34,9 @@ def group_aggregate(df: DataFrame, key: str, sums: Sequence[str] = (), means: Se
     for name in means:
         v = _present(df, name)
         aggs.append((F.sum(v).cast("double") / F.count(v)).alias(name))
+    if missing is not None:
+        absent = [(F.count(F.lit(1)) - F.count(_present(df, name))).alias(name) for name in [*sums, *means]]
+        aggs.append(F.struct(*absent).alias(missing))
     return df.filter(qcol(key).isNotNull()).groupBy(qcol(key).alias(key)).agg(*aggs)
 
 

@@ -96,15 +96,15 @@ def survey_feature_labels(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- roll-ups
 
 def export_area_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per area: summed counts and averaged flags; written as the export."""
-    rollup = prepare.rollup_tracts(tables.read_table(spark, folder, tables.TRACTS))
-    return write_table(rollup, _out(spark, folder, "area_rollup"))
+    """One row per area: summed counts and averaged flags; written as CSV with a header row."""
+    rollup = clean.rename_columns(Study(spark, folder).rollup(), {prepare.AREA_KEY: prepare.TRACT_AREA})
+    rollup.write.mode("overwrite").csv(_out(spark, folder, "area_rollup"), header=True, escape='"')
+    return rollup
 
 
 def rename_area_key(spark: SparkSession, folder: str) -> DataFrame:
     """The roll-up with its area column renamed to the shared key NAME."""
-    rollup = prepare.rollup_tracts(tables.read_table(spark, folder, tables.TRACTS))
-    return clean.rename_columns(rollup, {prepare.TRACT_AREA: prepare.AREA_KEY})
+    return Study(spark, folder).rollup()
 
 
 def upsert_tract_revisions(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
@@ -156,16 +156,12 @@ def unmatched_area_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_modelling_table(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling table: cleaned sources joined on the area name; written."""
-    study = Study(spark, folder)
-    study.rollup()
-    return study.modelling_rows()
+    return Study(spark, folder).modelling_rows()
 
 
 def prepare_modelling_table_late_label(spark: SparkSession, folder: str) -> DataFrame:
     """Variant modelling table: health unpruned, label added after the join; written."""
-    study = Study(spark, folder, variant="late_label")
-    study.rollup()
-    return study.modelling_rows()
+    return Study(spark, folder, variant="late_label").modelling_rows()
 
 
 def select_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ Tracts are pruned of incomplete columns and rolled up to one row per area;
 the survey loses its descriptive rows and any column with a missing value or
 a suppression marker, and its text columns get inferred types; health rows
 are pruned and labelled.  The three are then joined on the area name.
-Each source costs one profiling aggregate before its ``select``.
+Tracts are read once: the roll-up counts missing cells beside its sums.  The
+two small sources cost one profiling aggregate each before their ``select``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from tabmodel.functions.text import MISSING_TOKENS, SUPPRESSION_MARKER, missing_
 from tabmodel.operators.clean import (
     column_flags,
     drop_descriptive_rows,
-    drop_named_columns,
     drop_null_columns,
     numeric_columns,
     qcol,
@@ -25,6 +25,7 @@ from tabmodel.operators.clean import (
 )
 from tabmodel.operators.profile import STRING, _type_checks, _type_name, cast_text_columns
 from tabmodel.operators.relational import group_aggregate, merge_tables
+from tabmodel.session import scratch_dir, write_table
 
 # Tract columns summed per area (resident and housing-unit counts).
 TRACT_SUMS = ("Pop2010", "OHU2010")
@@ -44,16 +45,20 @@ OBESITY_THRESHOLD = 30.0
 ROW_ID = "OBJECTID"
 
 
-def rollup_tracts(tracts: DataFrame, key: str = TRACT_AREA, drop: tuple[str, ...] = ("County",)) -> DataFrame:
-    """Prune incomplete columns, drop ``drop``, and roll tracts up by area.
+def rollup_tracts(tracts: DataFrame, key: str = TRACT_AREA) -> DataFrame:
+    """Roll tracts up by area, without the columns that hold a missing cell.
 
-    Grouping is by the area name exactly as stored.  Counts are summed and
-    flags averaged over rows; a rolled-up column pruned for nulls is absent.
+    Grouping is by the area name exactly as stored; rows without one are
+    left out.  Counts are summed and flags averaged over rows.  The tracts are
+    scanned once: the written roll-up, one row per area, tells which columns
+    are complete.
     """
-    cleaned = drop_named_columns(drop_null_columns(tracts), list(drop))
-    sums = [c for c in TRACT_SUMS if c in cleaned.columns]
-    means = [c for c in TRACT_MEANS if c in cleaned.columns]
-    return group_aggregate(cleaned, key, sums, means)
+    sums = [c for c in TRACT_SUMS if c in tracts.columns]
+    means = [c for c in TRACT_MEANS if c in tracts.columns]
+    rolled = group_aggregate(tracts, key, sums, means, missing="_missing")
+    areas = write_table(rolled, scratch_dir(tracts.sparkSession, "areas"))
+    incomplete = column_flags(areas, {c: F.sum(F.col("_missing")[c]) > 0 for c in [*sums, *means]})
+    return areas.select(qcol(key), *[qcol(c) for c in [*sums, *means] if not incomplete[c]])
 
 
 def area_rollup(tracts: DataFrame) -> DataFrame:
@@ -95,14 +100,14 @@ def clean_health(health: DataFrame) -> DataFrame:
     return threshold_label(cleaned, LABEL_SOURCE, OBESITY_THRESHOLD, LABEL)
 
 
-def prepare_modelling_table(tracts: DataFrame, survey: DataFrame, health: DataFrame) -> DataFrame:
-    """Roll-up, survey and labelled health rows inner-joined on the area name."""
-    return merge_tables([area_rollup(tracts), clean_survey(survey), clean_health(health)], AREA_KEY)
+def prepare_modelling_table(areas: DataFrame, survey: DataFrame, health: DataFrame) -> DataFrame:
+    """Area roll-up, survey and labelled health rows inner-joined on the area name."""
+    return merge_tables([areas, clean_survey(survey), clean_health(health)], AREA_KEY)
 
 
-def prepare_late_label(tracts: DataFrame, survey: DataFrame, health: DataFrame) -> DataFrame:
+def prepare_late_label(areas: DataFrame, survey: DataFrame, health: DataFrame) -> DataFrame:
     """Variant: health joined unpruned; the label added after the join (missing gives 0)."""
-    joined = merge_tables([area_rollup(tracts), clean_survey(survey), health], AREA_KEY)
+    joined = merge_tables([areas, clean_survey(survey), health], AREA_KEY)
     return threshold_label(joined, LABEL_SOURCE, OBESITY_THRESHOLD, LABEL)
 
 

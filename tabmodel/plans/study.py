@@ -68,14 +68,17 @@ class Study:
         return study_tables(self.spark, self.folder)
 
     def rollup(self) -> DataFrame:
-        """The area roll-up (written as the roll-up export)."""
+        """The area roll-up, which all variants of the study share."""
+        if self.variant != "main":
+            return Study(self.spark, self.folder).rollup()
         return self._cached("area_rollup", lambda: area_rollup(self.raw()[0]))
 
     def table(self) -> DataFrame:
         """The modelling table, with the row key ``rk``."""
         def build():
             prep = prepare_modelling_table if self.variant == "main" else prepare_late_label
-            return _numbered(prep(*self.raw()))
+            _, survey, health = self.raw()
+            return _numbered(prep(self.rollup(), survey, health))
         return self._cached("modelling_table", build)
 
     def modelling_rows(self) -> DataFrame:
