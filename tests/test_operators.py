@@ -277,3 +277,12 @@ def test_latest_revision_wins(spark):
     df = spark.createDataFrame(rows, "CensusTract long, released_at long, v string")
     got = {r["CensusTract"]: r["v"] for r in relational.latest_revision(df, "CensusTract", "released_at").collect()}
     assert got == {1: "new", 2: "only"}
+
+
+def test_rollup_leaves_out_incomplete_columns_and_rows_without_area(spark):
+    from tabmodel.plans.prepare import rollup_tracts
+
+    rows = [("A", 1, 0), ("A", 2, None), ("B", 3, 1), (None, 4, 1)]
+    rolled = rollup_tracts(spark.createDataFrame(rows, "State string, Pop2010 long, Urban long"))
+    assert rolled.columns == ["State", "Pop2010"]
+    assert sorted(map(tuple, rolled.collect())) == [("A", 3), ("B", 3)]
