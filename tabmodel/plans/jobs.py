@@ -12,12 +12,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmodel.operators import approx_knn, clean, profile, relational, stats, validate
+from tabmodel.operators import approx_knn, area_names, clean, profile, relational, stats, validate
 from tabmodel.plans import knn_study, prepare
 from tabmodel.plans.study import KEY, Study
 from tabmodel.plans.tracts import upsert_tracts
 from tabmodel.session import output_dir, write_table
-from tabmodel.sources import tables
+from tabmodel.sources import deliveries, tables
 
 TOP_CORRELATIONS = 10
 TOP_CHART = 5
@@ -174,6 +174,21 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.feature_table(Study(spark, folder).modelling_rows())
 
 
+def area_name_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """A common spelling for every area name of the three sources, and how many sources share it."""
+    tracts, survey, health = tables.study_tables(spark, folder)
+    return area_names.crosswalk({
+        "tracts": tracts.select(F.col(prepare.TRACT_AREA).alias("name")),
+        "survey": clean.drop_descriptive_rows(survey).select(F.col(prepare.AREA_KEY).alias("name")),
+        "health": health.select(F.col(prepare.AREA_KEY).alias("name")),
+    })
+
+
+def source_file_load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each delivered file can be loaded, and its rows and columns."""
+    return deliveries.load_log(tables.read_table(spark, folder, tables.SOURCE_FILES))
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling rows per label value and each class's share."""
     rows = Study(spark, folder).modelling_rows()
@@ -247,6 +262,12 @@ def nearest_training_areas(spark: SparkSession, folder: str) -> DataFrame:
     return knn_study.neighbour_evidence(study, feats, knn_study.BASELINE_K)
 
 
+def approx_knn_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The neighbours that vote in ``approx_knn_holdout``, with their true distances."""
+    study, feats = _study_features(spark, folder)
+    return knn_study.neighbour_evidence(study, feats, knn_study.BASELINE_K, approx_knn.DEFAULT_EPSILON)
+
+
 def knn_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout accuracy, precision, recall and AUC of the five-neighbour vote."""
     study, feats = _study_features(spark, folder)
@@ -333,7 +354,7 @@ def incremental_area_rollup(spark: SparkSession, folder: str) -> DataFrame:
     from tabmodel.streaming.tracts import incremental_rollup
     schema = tables.read_table(spark, folder, tables.TRACTS).schema
     return incremental_rollup(spark, tables.table_glob(folder, tables.TRACTS), schema,
-                              _out(spark, folder, "incremental_rollup"))
+                              _out(spark, folder, "incremental_rollup")).drop("n_rows")
 
 
 def streaming_tract_validation(spark: SparkSession, folder: str) -> DataFrame:

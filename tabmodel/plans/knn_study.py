@@ -48,9 +48,10 @@ def holdout_predictions(study: Study, features: Sequence[str], k: int = BASELINE
             .select(AREA_KEY, ROW_ID, LABEL, "probability", "prediction"))
 
 
-def neighbour_evidence(study: Study, features: Sequence[str], k: int = BASELINE_K) -> DataFrame:
+def neighbour_evidence(study: Study, features: Sequence[str], k: int = BASELINE_K,
+                       epsilon: float | None = None) -> DataFrame:
     """Each test row's k nearest training rows with their distances."""
-    nb = holdout_neighbours(study, features, k)
+    nb = holdout_neighbours(study, features, k, epsilon)
     split = study.split().select(KEY, AREA_KEY, ROW_ID)
     test = split.select(F.col(KEY).alias("query_key"), AREA_KEY, ROW_ID)
     train = split.select(F.col(KEY).alias("neighbour_key"), F.col(AREA_KEY).alias("neighbour_name"),

@@ -8,7 +8,7 @@ rows, as the study does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmodel.operators import forest, svm
@@ -72,52 +72,78 @@ def _calibrated(study: Study, train: DataFrame, feats: list[str], c: float, gamm
     return final, sigmoid
 
 
-def svm_predictions(study: Study, c: float, gamma: str | float, max_landmarks: int | None = None) -> DataFrame:
-    """NAME, OBJECTID, Obese, score, probability, prediction for every test row."""
-    train, test, feats = _rows(study)
+def svm_fit_predict(study: Study, train: DataFrame, test: DataFrame, feats: list[str], c: float,
+                    gamma: str | float) -> DataFrame:
+    """rk, NAME, OBJECTID, Obese, score, probability, prediction of ``test`` by a fit on ``train``."""
     model, sig = _calibrated(study, train, feats, c, gamma)
     a, b = svm.increasing_sigmoid(sig)
-    scored = model.decision(test, [AREA_KEY, ROW_ID, LABEL])
-    return scored.select(AREA_KEY, ROW_ID, LABEL, "score",
+    scored = model.decision(test, [KEY, AREA_KEY, ROW_ID, LABEL])
+    return scored.select(KEY, AREA_KEY, ROW_ID, LABEL, "score",
                          svm.sigmoid_probability(F.col("score"), a, b).alias("probability"),
                          F.when(F.col("score") > 0, 1).otherwise(0).cast("int").alias("prediction"))
 
 
-def svm_search(study: Study) -> DataFrame:
-    """C, gamma, mean three-fold F1 and rank of every candidate.
+def svm_predictions(study: Study, c: float, gamma: str | float) -> DataFrame:
+    """NAME, OBJECTID, Obese, score, probability, prediction for every test row."""
+    train, test, feats = _rows(study)
+    return svm_fit_predict(study, train, test, feats, c, gamma).drop(KEY)
 
-    The 18 fits (6 candidates x 3 folds) are independent Spark jobs run by a
-    bounded pool; each returns only its fold's four confusion counts.
+
+def svm_fold_counts(rows: DataFrame, feats: list[str], settings: list[tuple[str, float, str]]) -> list[dict]:
+    """Confusion counts of each (kernel, C, gamma) on each fold of ``rows``, fitted on the other folds.
+
+    The kernel map depends on kernel, gamma and fold only, so settings that
+    differ in C alone share it.  The fits are independent Spark jobs run by a
+    bounded pool; each returns four counts.
     """
-    rows = materialize(study.with_folds(SVM_SEARCH_FOLDS))
-    feats = study.features()
-    grid = [(c, g) for c in SVM_C_VALUES for g in SVM_GAMMAS]
-
-    def fold_counts(c, gamma, f):
-        model = svm.fit_svm(rows.filter(F.col("fold") != f), KEY, feats, LABEL, c, gamma)
-        scored = model.decision(rows.filter(F.col("fold") == f), [KEY, LABEL])
-        preds = scored.withColumn("prediction", F.when(F.col("score") > 0, 1).otherwise(0))
-        return confusion_counts(preds, LABEL, "prediction").first().asDict()
-
-    tasks = [lambda c=c, g=g, f=f: fold_counts(c, g, f) for c, g in grid for f in range(SVM_SEARCH_FOLDS)]
-    counts = run_concurrently(tasks)
-    results = []
-    for i, (c, gamma) in enumerate(grid):
-        f1s = []
-        for cm in counts[i * SVM_SEARCH_FOLDS:(i + 1) * SVM_SEARCH_FOLDS]:
-            den = 2 * cm["tp"] + cm["fp"] + cm["fn"]
-            f1s.append(2 * cm["tp"] / den if den else 0.0)
-        results.append((c, gamma, sum(f1s) / len(f1s), i))
-    table = study.spark.createDataFrame(results, "C double, gamma string, mean_f1 double, _order int")
-    # Six candidates: the ranking window is bounded by the grid.
-    order = Window.orderBy(F.round("mean_f1", 12).desc(), F.col("_order").asc())
-    return table.select("C", "gamma", "mean_f1", F.row_number().over(order).cast("int").alias("rank"))
+    maps: dict[tuple[str, str], list[float]] = {}
+    for kernel, c, gamma in settings:
+        maps.setdefault((kernel, gamma), []).append(c)
+
+    def fit(kernel, gamma, penalties, f):
+        fitted = svm.fit_svms(rows.filter(F.col("fold") != f), KEY, feats, LABEL, penalties, gamma, kernel=kernel)
+        held_out = rows.filter(F.col("fold") == f)
+        out = []
+        for c, model in zip(penalties, fitted):
+            preds = model.decision(held_out, [KEY, LABEL]).withColumn(
+                "prediction", F.when(F.col("score") > 0, 1).otherwise(0))
+            counts = confusion_counts(preds, LABEL, "prediction").first().asDict()
+            out.append({"kernel": kernel, "C": c, "gamma": gamma, "fold": f,
+                        **{n: int(counts[n] or 0) for n in ("tp", "fp", "fn", "tn")}})
+        return out
+
+    tasks = [lambda k=k, g=g, cs=cs, f=f: fit(k, g, cs, f) for (k, g), cs in maps.items() for f in range(SVM_SEARCH_FOLDS)]
+    return [row for part in run_concurrently(tasks) for row in part]
+
+
+def mean_f1(counts: list[dict], setting: tuple[str, float, str]) -> float:
+    """Unweighted mean over folds of a setting's class-1 F1 (0 where undefined)."""
+    f1s = []
+    for row in counts:
+        if (row["kernel"], row["C"], row["gamma"]) == setting:
+            den = 2 * row["tp"] + row["fp"] + row["fn"]
+            f1s.append(2 * row["tp"] / den if den else 0.0)
+    return sum(f1s) / len(f1s)
+
+
+def by_mean_f1(counts: list[dict], settings: list[tuple[str, float, str]]) -> list[tuple[int, float]]:
+    """(index of the setting, mean F1), best first; ties go to the earlier setting."""
+    means = [mean_f1(counts, s) for s in settings]
+    return sorted(enumerate(means), key=lambda e: (-round(e[1], 12), e[0]))
+
+
+SVM_SETTINGS = [("rbf", c, g) for c in SVM_C_VALUES for g in SVM_GAMMAS]
+
+
+def _svm_counts(study: Study) -> list[dict]:
+    """Fold counts of the six RBF settings over all modelling rows, fitted once per session."""
+    return _remember(study, "svm_fold_counts", lambda: svm_fold_counts(
+        materialize(study.with_folds(SVM_SEARCH_FOLDS)), study.features(), SVM_SETTINGS))
 
 
 def svm_best(study: Study) -> tuple[float, str]:
-    search = _remember(study, "svm_search", lambda: svm_search(study).toPandas())
-    top = search[search["rank"] == 1].iloc[0]
-    return float(top["C"]), str(top["gamma"])
+    _, c, gamma = SVM_SETTINGS[by_mean_f1(_svm_counts(study), SVM_SETTINGS)[0][0]]
+    return c, gamma
 
 
 def svm_gamma_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +165,7 @@ def svm_probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline RBF SVM (C 1, gamma 'scale') on the test rows, with calibrated probabilities."""
-    return _svm_fitted(Study(spark, folder), SVM_BASELINE_C, SVM_BASELINE_GAMMA)
+    return fitted_svm_predictions(Study(spark, folder), SVM_BASELINE_C, SVM_BASELINE_GAMMA)
 
 
 def svm_baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,19 +175,26 @@ def svm_baseline_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_random_search(spark: SparkSession, folder: str) -> DataFrame:
     """All six SVM settings scored by three-fold F1 over all modelling rows."""
-    study = Study(spark, folder)
-    search = _remember(study, "svm_search", lambda: svm_search(study).toPandas())
-    return spark.createDataFrame(search, "C double, gamma string, mean_f1 double, rank int")
+    found = by_mean_f1(_svm_counts(Study(spark, folder)), SVM_SETTINGS)
+    rows = [(*SVM_SETTINGS[i][1:], f1, rank) for rank, (i, f1) in enumerate(found, start=1)]
+    return spark.createDataFrame(rows, "C double, gamma string, mean_f1 double, rank int")
+
+
+def svm_search_fold_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of each of the search's settings on each of its three folds."""
+    rows = [tuple(r[n] for n in ("C", "gamma", "fold", "tp", "fp", "fn", "tn"))
+            for r in _svm_counts(Study(spark, folder))]
+    return spark.createDataFrame(rows, "C double, gamma string, fold int, tp bigint, fp bigint, fn bigint, tn bigint")
 
 
-def _svm_fitted(study: Study, c: float, gamma: str) -> DataFrame:
+def fitted_svm_predictions(study: Study, c: float, gamma: str) -> DataFrame:
     """Test-row predictions of one setting, fitted once per session (baseline and tuned may coincide)."""
     return _remember(study, f"svm_predictions:{c!r}:{gamma}", lambda: materialize(svm_predictions(study, c, gamma)))
 
 
 def _svm_tuned(study: Study) -> DataFrame:
     c, gamma = svm_best(study)
-    return _svm_fitted(study, c, gamma)
+    return fitted_svm_predictions(study, c, gamma)
 
 
 def svm_tuned_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:

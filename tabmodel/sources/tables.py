@@ -10,6 +10,7 @@ TRACTS = "food_access_tracts"
 SURVEY = "area_survey"
 HEALTH = "health_outcomes"
 SURVEY_COLUMNS = "survey_columns"
+SOURCE_FILES = "source_files"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
