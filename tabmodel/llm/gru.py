@@ -40,14 +40,18 @@ class RecurrentModel:
         }
         self.scale = {k: np.full_like(w, 1e-3) for k, w in self.weights.items()}
 
-    def packed(self) -> bytes:
-        return b"".join(w.tobytes() for w in self.weights.values())
+    def packed(self, training: bool = False) -> bytes:
+        """The weights; with ``training``, also the step sizes that further training goes on from."""
+        return b"".join(w.tobytes() for part in (self.weights, self.scale)[: 1 + training] for w in part.values())
 
     def unpack(self, data: bytes) -> None:
         at = 0
-        for k, w in self.weights.items():
-            self.weights[k] = np.frombuffer(data, dtype=np.float32, count=w.size, offset=at).reshape(w.shape).copy()
-            at += w.nbytes
+        for part in (self.weights, self.scale):
+            for k, w in part.items():
+                if at == len(data):
+                    return
+                part[k] = np.frombuffer(data, dtype=np.float32, count=w.size, offset=at).reshape(w.shape).copy()
+                at += w.nbytes
 
     def _step(self, tokens: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         d = self.hidden

@@ -6,21 +6,24 @@ frequent words and the end; every other word is one of its tokens too, followed
 by the word's smoothed share among the words that the network lacks.  So each
 text has a proper probability, however rare its words.
 
-The network's weights are fitted on a hash sample of the training documents with
-about ``training_words`` words, whatever the size of the corpus; counts and
-scores cover everything.  Counts of at most ``HEAD_WORDS`` frequent words travel
-to every task.  Rarer words meet their counts in a shuffle.
+The network reads every training document once.  The documents are dealt into
+rounds, and each round into shards of about ``SHARD_TOKENS`` tokens.  A round's
+shards all start from the same weights and are learned from in parallel; the mean
+of what they arrive at starts the next round.  Counts of at most ``HEAD_WORDS``
+frequent words travel to every task.  Rarer words meet their counts in a shuffle.
 
 A null or empty text is an end alone.  Words are compared by 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,11 @@ HIDDEN = 24
 # The network's first two tokens; words follow by falling frequency.
 OTHER, END = 0, 1
 SMOOTHING = 0.1
+# Tokens that one task learns from between two averages, and how often a large corpus is averaged.
+SHARD_TOKENS = 1_000_000
+ROUNDS = 8
+# Weights are averaged in so many slices side by side.
+SLICES = 16
 
 
 def _word_hashes(batch: pa.RecordBatch, hasher: WordHasher, limit: int = 4_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -105,29 +113,77 @@ def _token_runs(hashes: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary)
     return np.split(closed, (offsets[1:] + np.arange(1, len(offsets)))[:-1])
 
 
-def fit_network(docs: DataFrame, vocabulary: Vocabulary, training_words: int) -> bytes:
-    """Weights of a network trained on a hash sample of the documents."""
+def training_shards(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All documents as the network's tokens: ``key``, ``tokens``, ``shard`` and ``round``, written by round."""
     spark = docs.sparkSession
-    share = min(1.0, training_words / max(1, vocabulary.n_tokens))
-    drawn = docs.filter(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rounds = min(ROUNDS, math.ceil(vocabulary.n_tokens / SHARD_TOKENS))
+    shards = math.ceil(vocabulary.n_tokens / (rounds * SHARD_TOKENS))
     known = spark.sparkContext.broadcast(vocabulary)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, runs = WordHasher(), [np.empty(0, dtype=np.int64)]
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
         for batch in batches:
-            for _, _, hashes, offsets in _word_hashes(batch, hasher):
-                runs += _token_runs(hashes, offsets, known.value)
-        stream = np.concatenate(runs)
-        model = _network(known.value)
-        if len(stream):
-            model.train(stream, END)
-        yield pa.RecordBatch.from_arrays([pa.array([model.packed()])], names=["weights"])
+            for a, b, hashes, offsets in _word_hashes(batch, hasher):
+                tokens = np.concatenate(_token_runs(hashes, offsets, known.value)).astype(np.int16)
+                bounds = (offsets + np.arange(len(offsets))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["key"].slice(a, b - a), pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens))], names=["key", "tokens"]
+                )
+
+    keyed = docs.select(F.xxhash64(F.lit("order"), "doc_id", "text").alias("key"), "text")
+    place = F.pmod("key", F.lit(rounds * shards))
+    dealt = keyed.mapInArrow(tokenize, "key long, tokens array<short>").select(
+        "key", "tokens", F.floor(place / rounds).cast("int").alias("shard"), (place % rounds).cast("int").alias("round")
+    )
+    path = scratch_dir(spark, "training-tokens")
+    dealt.write.partitionBy("round").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _mean_state(table: pa.Table) -> pa.Table:
+    """One slice of the weights, averaged over all shards by their numbers of tokens."""
+    table = table.sort_by("shard")
+    read = table["n_read"].to_numpy()
+    total = np.zeros(len(table["state"][0].as_py()) // 4)
+    for n, state in zip(read, table["state"], strict=True):
+        total += n * np.frombuffer(state.as_buffer(), dtype=np.float32)
+    mean = (total / read.sum()).astype(np.float32).tobytes()
+    return pa.table({"slice": table["slice"][:1], "n_read": [int(read.sum())], "state": pa.array([mean], type=pa.binary())})
+
+
+def fit_network(docs: DataFrame, vocabulary: Vocabulary) -> tuple[bytes, int]:
+    """Weights of a network that has read all documents once, and the number of tokens it read."""
+    model, n_read = _network(vocabulary), 0
+    if not vocabulary.n_tokens:
+        return model.packed(), n_read
+    spark = docs.sparkSession
+    shards = training_shards(docs, vocabulary)
+    known = spark.sparkContext.broadcast(vocabulary)
 
-    order = F.xxhash64(F.lit("order"), "doc_id")
-    sample = write_table(drawn.select("doc_id", "text"), scratch_dir(spark, "training-sample"))
-    fitted = sample.repartition(1).sortWithinPartitions(order, "doc_id").select("text").mapInArrow(train, "weights binary")
-    found = write_table(fitted, scratch_dir(spark, "network")).first()
-    return bytes(found["weights"]) if found else _network(vocabulary).packed()
+    def trainer(start: Broadcast) -> Callable[[pa.Table], pa.Table]:
+        def train(table: pa.Table) -> pa.Table:
+            stream = table.sort_by("key")["tokens"].combine_chunks().flatten().to_numpy().astype(np.int32)
+            learner = _network(known.value)
+            learner.unpack(start.value)
+            learner.train(stream, END)
+            state = np.array_split(np.frombuffer(learner.packed(training=True), dtype=np.float32), SLICES)
+            return pa.table({
+                "shard": pa.array([table["shard"][0].as_py()] * SLICES, type=pa.int32()), "slice": pa.array(range(SLICES), type=pa.int32()),
+                "n_read": pa.array([len(stream)] * SLICES, type=pa.int64()), "state": pa.array([s.tobytes() for s in state], type=pa.binary()),
+            })
+
+        return train
+
+    for number in range(ROUNDS):
+        start = spark.sparkContext.broadcast(model.packed(training=True))
+        learned = shards.filter(F.col("round") == number).select("key", "tokens", "shard").groupBy("shard").applyInArrow(
+            trainer(start), "shard int, slice int, n_read long, state binary"
+        )
+        means = learned.groupBy("slice").applyInArrow(_mean_state, "slice int, n_read long, state binary").collect()
+        if means:
+            model.unpack(b"".join(bytes(m["state"]) for m in sorted(means, key=lambda m: m["slice"])))
+            n_read += means[0]["n_read"]
+    return model.packed(), n_read
 
 
 def _network(vocabulary: Vocabulary) -> RecurrentModel:
@@ -139,7 +195,7 @@ def _network(vocabulary: Vocabulary) -> RecurrentModel:
     return RecurrentModel(CLASSES, CLASSES, HIDDEN, frequencies)
 
 
-def score_documents(docs: DataFrame, training_words: int = 3_000_000) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Score every document; those with crc32(doc_id as text) mod 10 = 0 are held out of all learning.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
@@ -153,7 +209,7 @@ def score_documents(docs: DataFrame, training_words: int = 3_000_000) -> DataFra
     training = rows.filter(~held_out)
     counts = write_table(word_counts(training), scratch_dir(spark, "word-counts"))
     vocabulary = frequent_words(counts, training.count())
-    weights = spark.sparkContext.broadcast(fit_network(training, vocabulary, training_words))
+    weights = spark.sparkContext.broadcast(fit_network(training, vocabulary)[0])
     known = spark.sparkContext.broadcast(vocabulary)
     names = ["doc_id", "n_tokens", "n_known", "n_other", "head_base", "other_base", "rare", "network"]
 

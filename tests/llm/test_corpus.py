@@ -173,6 +173,15 @@ def test_language_model_counts_and_learns(docs, rows):
         assert r.base_score == pytest.approx(sum(share)) and np.isfinite(r.score)
 
 
+def test_network_reads_every_training_document(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 300)
+    words = language_model.frequent_words(language_model.word_counts(docs), docs.count())
+    shards = language_model.training_shards(docs, words)
+    assert shards.select("round").distinct().count() > 1 and shards.select("round", "shard").distinct().count() > language_model.ROUNDS
+    weights, n_read = language_model.fit_network(docs, words)
+    assert n_read == words.n_tokens and weights != language_model._network(words).packed()
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     path = os.environ["TOKENIZER_DIR"]
