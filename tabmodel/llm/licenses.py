@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tabmodel.llm.words import bind
 
+_GPL = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"
+_GPL_USE = "this program is distributed in the hope that it will be useful but without any warranty"
+
 # Known sentences by identifier, normalised: lower case, runs of other characters than letters and digits as one space.
+# They are cut as texts are, so a colon or semicolon before a blank ends one.
 SENTENCES: dict[str, tuple[str, ...]] = {
     "apache-2-notice": ("licensed under the apache license version 2 0", "licensed under the apache license version 2 0 the license"),
     "apache-2-terms": ("you may not use this file except in compliance with the license",),
-    "apache-2-copy": ("you may obtain a copy of the license at http www apache org licenses license 2 0",),
+    "apache-2-copy": ("you may obtain a copy of the license at", "you may obtain a copy of the license at http www apache org licenses license 2 0",),
     "mit-notice": ("released under the mit license", "licensed under the mit license", "this project is licensed under the mit license"),
     "mit-grant": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
@@ -36,13 +40,12 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "this work is licensed under the gnu general public license version 3",
         "licensed under the gnu general public license version 3",
     ),
-    "gpl-redistribute": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public"
-        " license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-3-redistribute": (f"{_GPL} version 3", f"{_GPL} version 3 of the license"),
+    "gpl-redistribute": tuple(
+        f"{start}{_GPL} either version 3 of the license or at your option any later version" for start in ("", "this program is free software ")
     ),
     "gpl-no-warranty": (
-        "this program is distributed in the hope that it will be useful but without any warranty without even the implied"
-        " warranty of merchantability or fitness for a particular purpose",
+        _GPL_USE, f"{_GPL_USE} without even the implied warranty of merchantability or fitness for a particular purpose",
     ),
     "bsd-notice": ("released under the bsd 3 clause license", "licensed under the bsd 3 clause license"),
     "bsd-conditions": (
@@ -56,19 +59,40 @@ SENTENCES: dict[str, tuple[str, ...]] = {
         "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
         " disclaimer in the documentation and or other materials provided with the distribution",
     ),
-    "cc-by-4-notice": ("licensed under cc by 4 0", "this work is licensed under cc by 4 0"),
-    "cc-by-sa-4-notice": ("licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"),
-    "cc-by-nc-4-notice": ("licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"),
+    "bsd-advertising": ("all advertising materials mentioning features or use of this software must display the following acknowledgement",),
+    "bsd-names": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without"
+        " specific prior written permission",
+    ),
+    "cc-by-4-notice": (
+        "licensed under cc by 4 0", "this work is licensed under cc by 4 0",
+        "this work is licensed under a creative commons attribution 4 0 international license",
+    ),
+    "cc-by-sa-4-notice": (
+        "licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0",
+        "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+    ),
+    "cc-by-nc-4-notice": (
+        "licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0",
+        "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    ),
 }
 
+# The third BSD condition starts with the holder's name, which differs from text to text.
+_HOLDER = r"^neither the name of .* (?=nor the names of its contributors )"
+
 # Licences and the identifiers that state them, in order; any of a licence's rules is enough.
+# Sentences that match a rule do not count for a shorter rule that it begins with.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache-2-notice",)),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-grant", "mit-keep-notice")),
     ("GPL-3.0-only", ("gpl-3-notice",)),
+    ("GPL-3.0-only", ("gpl-3-redistribute", "gpl-no-warranty")),
     ("GPL-3.0-or-later", ("gpl-redistribute", "gpl-no-warranty")),
     ("BSD-3-Clause", ("bsd-notice",)),
+    ("BSD-3-Clause", ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
     ("BSD-2-Clause", ("bsd-conditions", "bsd-source", "bsd-binary")),
     ("CC-BY-4.0", ("cc-by-4-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-notice",)),
@@ -86,7 +110,8 @@ def _identifiers(text: Column) -> Column:
     known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (form, name)])
 
     def lookup(sentence: Column) -> Column:
-        return F.try_element_at(known, F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
+        plain = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+        return F.try_element_at(known, F.regexp_replace(plain, _HOLDER, ""))
 
     def of_sentence(sentence: Column) -> Column:
         lines = F.transform(F.split(sentence, "\n"), lookup)
@@ -99,7 +124,15 @@ def _identifiers(text: Column) -> Column:
 def _matched(identifiers: Column) -> Column:
     """Licences whose rule occurs in the sequence of identifiers, in the order of the rules."""
     line = F.concat(F.lit(" "), F.array_join(identifiers, " "), F.lit(" "))
-    hits = F.array(*[F.when(F.contains(line, F.lit(f" {' '.join(rule)} ")), F.lit(name)) for name, rule in RULES])
+
+    def states(rule: tuple[str, ...]) -> Column:
+        rest = line
+        for _, longer in RULES:
+            if longer != rule and longer[: len(rule)] == rule:
+                rest = F.replace(rest, F.lit(f" {' '.join(longer)} "), F.lit(" | "))
+        return F.contains(rest, F.lit(f" {' '.join(rule)} "))
+
+    hits = F.array(*[F.when(states(rule), F.lit(name)) for name, rule in RULES])
     return F.array_distinct(F.filter(hits, lambda name: name.isNotNull()))
 
 

@@ -151,6 +151,56 @@ def test_licenses_follow_ordered_rules(spark):
     assert [r.licenses for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == [["MIT"], ["Apache-2.0"], [], [], []]
 
 
+def test_licenses_in_their_standard_wording(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, {}.\n\nThis program is distributed in the hope that it will be useful,\n"
+        "but WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n"
+        "GNU General Public License for more details.\n"
+    )
+    bsd = (
+        "Copyright (c) 2020, Example Inc.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above"
+        " copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above"
+        " copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with"
+        " the distribution.\n\n"
+    )
+    names = (
+        "Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+        "   this software without specific prior written permission.\n\n"
+    )
+    advertising = "All advertising materials mentioning features or use of this software must display the following acknowledgement: made by Example.\n\n"
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".\n\n'
+    texts = [
+        (gpl.format("either version 3 of the License, or\n(at your option) any later version"), ["GPL-3.0-or-later"]),
+        (gpl.format("version 3"), ["GPL-3.0-only"]),
+        ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
+        (bsd + end, ["BSD-2-Clause"]),
+        (bsd + "3. " + names.format("the copyright holder") + end, ["BSD-3-Clause"]),
+        (bsd + "3. " + names.format("Example Inc.") + end + bsd + end, ["BSD-3-Clause", "BSD-2-Clause"]),
+        (bsd + "3. " + advertising + "4. " + names.format("Example") + end, ["BSD-4-Clause"]),
+        ("Released under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        (
+            'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\n'
+            "You may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n", ["Apache-2.0"],
+        ),
+        (
+            "MIT License\n\nCopyright (c) 2020 Example\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+            'of this software and associated documentation files (the "Software"), to deal\nin the Software without restriction, including without'
+            " limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit"
+            " persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice and this"
+            " permission notice shall be included in all\ncopies or substantial portions of the Software.\n", ["MIT"],
+        ),
+        ("Released under the MIT License.", ["MIT"]),
+        *[
+            (f"This work is licensed under a Creative Commons {name} 4.0 International License.", [f"{code}-4.0"])
+            for name, code in (("Attribution", "CC-BY"), ("Attribution-ShareAlike", "CC-BY-SA"), ("Attribution-NonCommercial", "CC-BY-NC"))
+        ],
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert [r.licenses for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == [found for _, found in texts]
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
