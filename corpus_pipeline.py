@@ -33,12 +33,12 @@ def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the amounts that the sources' weights call for; repeated ones several times."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, repetition="mix_repetition")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of every document."""
-    return pieces.encode_pieces(docs, tokenizer("piece_bpe_32k.model"))
+    return pieces.encode_pieces(docs, tokenizer("piece_bpe_32k.model"), repetition="mix_repetition")
 
 
 STAGES = [

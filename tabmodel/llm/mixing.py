@@ -119,16 +119,19 @@ def mix_shares(
 
 
 def mixed_documents(
-    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2, seed: int = 0
+    docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: float = 2, seed: int = 0,
+    repetition: str | None = None,
 ) -> DataFrame:
     """The mixed corpus: whole documents with the columns of ``docs``, one row per repetition.
 
     A document that a cut goes through is taken whole if at least half of it
-    falls within the budget.
+    falls within the budget.  ``repetition`` names a further column that numbers
+    a document's repetitions from 0.
     """
     sizes = document_sizes(docs, seed)
     slim = write_table(sizes.select("mix_source", "size", "mix_key"), scratch_dir(docs.sparkSession, "mix-sizes"))
     cuts = source_cuts(slim, source_targets(slim, weights, share, max_epochs))
     taken = apply_cuts(sizes, cuts).filter("taken > 0")
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    return taken.withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies))).select("doc.*")
+    repeated = taken.select("doc", F.posexplode(F.array_repeat(F.lit(1), copies)).alias("number", "one"))
+    return repeated.select("doc.*", *[F.col("number").alias(c) for c in [repetition] if c])

@@ -1,13 +1,15 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and its exact inverse.
 
 Pieces are merged by rank as the model prescribes, but each candidate merge is
-skipped if a keyed hash of the candidate says so.  The same seed gives the same
-segmentation on any cluster, another seed another one, and every segmentation
-decodes to the text it came from.  With dropout 0 the result is the model's own.
+skipped if a keyed hash says so.  The hash takes in the seed, the document's key,
+the number of its repetition and the word's place in the text, so every occurrence
+of a word is cut by draws of its own.  The same seed gives the same segmentation on
+any cluster, another seed another one, and every segmentation decodes to the text
+it came from.  With dropout 0 the result is the model's own.
 
-A document draws one of a fixed number of variants from its key, and a variant
-cuts equal words alike.  So each distinct word of a batch is merged once per
-variant, all words side by side in whole-array steps.
+A word's candidates are numbered as they come up.  An occurrence that skips none of
+them has the word's plain segmentation, which is kept.  All others are merged anew,
+side by side in whole-array steps.
 
 A null text is encoded as empty.  An empty text has no ids.
 """
@@ -15,7 +17,8 @@ A null text is encoded as empty.  An empty text has no ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from tabmodel.llm.words import mix64
 from tabmodel.session import ship_package
 
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
 
 # Spaces stay with the word that follows; no piece holds a line feed.
 _CHUNK = re.compile(r" +[^ \n]*|\n|[^ \n]+")
@@ -79,31 +82,34 @@ class PieceModel:
         out[out < 0] = np.concatenate(spelled)
         return out, np.repeat(owner, sizes)
 
-    def segment(self, words: list[str], seed: int, dropout: float) -> list[bytes]:
-        """The piece ids of each word as packed 16-bit or 32-bit integers."""
+    def segment(self, words: list[str], skipped: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+        """The piece ids of each word as packed 16-bit or 32-bit integers, and how many candidate merges came up.
+
+        ``skipped`` tells from a word's index and a candidate's number in it whether that merge is skipped.
+        """
         symbol, owner = self.symbols(words)
-        place = np.arange(len(symbol), dtype=np.int64) - np.searchsorted(owner, owner)
-        letters = mix64((symbol.astype(np.uint64) + np.uint64(1)) * mix64(place.astype(np.uint64) + np.uint64(seed + 1)))
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        key = np.add.reduceat(letters, starts) if len(starts) else letters
-        limit = np.uint64(min((1 << 64) - 1, int(dropout * (1 << 64))))
+        numbered = np.zeros(len(words), dtype=np.int64)
 
-        def candidates(left: np.ndarray, right: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        def candidates(left: np.ndarray, right: np.ndarray, word: np.ndarray) -> np.ndarray:
             """Index of each pair in the merge table; -1 if it has none or is skipped."""
             pair = left * self.n + right
             found = np.searchsorted(self.pairs, pair)
             found[self.pairs[found] != pair] = -1
-            if dropout > 0:
-                some = np.flatnonzero(found >= 0)
-                drawn = mix64(key[word[some]] ^ mix64(pair[some].astype(np.uint64) * np.uint64(1 << 20) + at[some].astype(np.uint64)))
-                found[some[drawn < limit]] = -1
+            some = np.flatnonzero(found >= 0)
+            if len(some):
+                of = word[some]
+                opens = np.flatnonzero(np.diff(of, prepend=-1))
+                sizes = np.diff(opens, append=len(of))
+                number = np.arange(len(of)) + np.repeat(numbered[of[opens]] - opens, sizes)
+                numbered[of[opens]] += sizes
+                found[some[skipped(of, number)]] = -1
             return found
 
         done: list[tuple[np.ndarray, np.ndarray]] = []
         pair = np.full(len(symbol), -1, dtype=np.int64)
         if len(symbol) > 1:
             inside = np.flatnonzero(owner[1:] == owner[:-1])
-            pair[inside] = candidates(symbol[inside], symbol[inside + 1], owner[inside], place[inside])
+            pair[inside] = candidates(symbol[inside], symbol[inside + 1], owner[inside])
         while len(symbol):
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
             rank = np.where(pair >= 0, self.rank[pair], _NONE)
@@ -122,21 +128,21 @@ class PieceModel:
             keep[hit + 1] = False
             changed = np.zeros(len(symbol), dtype=bool)
             changed[hit] = True
-            symbol, owner, place, pair, changed = symbol[keep], owner[keep], place[keep], pair[keep], changed[keep]
+            symbol, owner, pair, changed = symbol[keep], owner[keep], pair[keep], changed[keep]
             touched = changed.copy()
             touched[:-1] |= changed[1:]
             again = np.flatnonzero(touched)
             pair[again] = -1
             again = again[again + 1 < len(symbol)]
             again = again[owner[again] == owner[again + 1]]
-            pair[again] = candidates(symbol[again], symbol[again + 1], owner[again], place[again])
+            pair[again] = candidates(symbol[again], symbol[again + 1], owner[again])
         ids = np.concatenate([d[0] for d in done]) if done else symbol
         words_of = np.concatenate([d[1] for d in done]) if done else owner
         order = np.argsort(words_of, kind="stable")
         data = ids[order].astype(self.dtype).tobytes()
         bounds = np.concatenate(([0], np.cumsum(np.bincount(words_of, minlength=len(words))))) * self.dtype.itemsize
         bounds = bounds.tolist()
-        return [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], numbered
 
     @property
     def dtype(self) -> np.dtype:
@@ -147,30 +153,63 @@ class PieceModel:
         return b"".join(map(self.data.__getitem__, ids))[1:].decode()
 
 
+def _drawn(keys: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each pair of a key and a number."""
+    return (mix64(keys ^ mix64(number.astype(np.uint64) + np.uint64(1))) >> np.uint64(11)) * 2.0**-53
+
+
 class PieceEncoder:
-    """Encodes texts by variant, keeping the segmentations of words it has seen."""
+    """Encodes texts with fresh draws for every word, keeping the plain segmentations of words it has seen."""
 
-    def __init__(self, model: PieceModel, seed: int, dropout: float) -> None:
-        self.model, self.seed, self.dropout = model, seed, dropout
-        self.known: dict[int, dict[str, bytes]] = {}
+    def __init__(self, model: PieceModel, dropout: float) -> None:
+        self.model, self.dropout = model, dropout
+        self.known: dict[str, tuple[bytes, int]] = {}
 
-    def __call__(self, texts: list[str], variant: int) -> list[bytes]:
-        known = self.known.setdefault(variant, {})
+    def __call__(self, texts: list[str], keys: np.ndarray) -> list[bytes]:
+        """The packed piece ids of each text; ``keys`` are the texts' own 64-bit keys."""
         chunks = [_CHUNK.findall(" " + t) if t else [] for t in texts]
         needed = set().union(*chunks)
-        new = list(needed.difference(known))
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
+        new = list(needed.difference(self.known))
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
             new = list(needed)
         for start in range(0, len(new), 50_000):
             part = new[start : start + 50_000]
-            known.update(zip(part, self.model.segment(part, self.seed * 1_000_003 + variant, self.dropout), strict=True))
-        return [b"".join(map(known.__getitem__, c)) for c in chunks]
-
-
-def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1, variants: int = 4) -> DataFrame:
+            plain, candidates = self.model.segment(part, lambda word, number: np.zeros(len(word), dtype=bool))
+            self.known.update(zip(part, zip(plain, candidates.tolist(), strict=True), strict=True))
+        words = list(chain.from_iterable(chunks))
+        found = list(map(self.known.__getitem__, words))
+        packed = [ids for ids, _ in found]
+        sizes = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks))
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        if self.dropout > 0:
+            place = np.arange(len(words)) - np.repeat(bounds[:-1], sizes)
+            keys = mix64(np.repeat(keys, sizes) ^ mix64(place.astype(np.uint64) + np.uint64(1)))
+            # The run of candidates before the first skipped one has a geometric length.
+            with np.errstate(divide="ignore"):
+                run = np.log1p(-_drawn(keys, np.zeros(len(keys)))) / np.log1p(-self.dropout)
+            first = np.minimum(run, 1 << 40).astype(np.int64)
+            varied = np.flatnonzero(first < np.fromiter((n for _, n in found), dtype=np.int64, count=len(found)))
+            for start in range(0, len(varied), 50_000):
+                part = varied[start : start + 50_000]
+                self._vary(words, packed, part, keys[part], first[part])
+        return [b"".join(packed[a:b]) for a, b in pairwise(bounds.tolist())]
+
+    def _vary(self, words: list[str], packed: list[bytes], part: np.ndarray, keys: np.ndarray, first: np.ndarray) -> None:
+        """Cut the words at ``part`` anew; ``first`` is the first candidate that each skips."""
+
+        def skipped(word: np.ndarray, number: np.ndarray) -> np.ndarray:
+            return (number == first[word]) | ((number > first[word]) & (_drawn(keys[word], number + 1) < self.dropout))
+
+        at = part.tolist()
+        for i, ids in zip(at, self.model.segment([words[i] for i in at], skipped)[0], strict=True):
+            packed[i] = ids
+
+
+def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: float = 0.1, repetition: str | None = None) -> DataFrame:
     """Encode every text and decode it again.
 
+    ``repetition`` names the column that numbers the repetitions of a document, if there are any.
     Returns ``doc_id``, ``n_pieces``, ``piece_ids`` and ``restored``: whether the
     ids decode to exactly the text (always true unless the model is damaged).
     """
@@ -178,16 +217,12 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: floa
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
-        encoder = PieceEncoder(model, seed, dropout)
+        encoder = PieceEncoder(model, dropout)
         for batch in batches:
-            for start in range(0, batch.num_rows, 4000):
-                part = batch.slice(start, 4000)
-                texts, drawn = part["text"].to_pylist(), part["variant"].to_numpy()
-                packed: list[bytes] = [b""] * len(texts)
-                for variant in np.unique(drawn).tolist():
-                    rows = np.flatnonzero(drawn == variant).tolist()
-                    for row, ids in zip(rows, encoder([texts[r] for r in rows], variant), strict=True):
-                        packed[row] = ids
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                texts = part["text"].to_pylist()
+                packed = encoder(texts, part["key"].to_numpy().view(np.uint64))
                 restored = [model.decode(np.frombuffer(p, dtype=model.dtype).tolist()) == t for p, t in zip(packed, texts, strict=True)]
                 sizes = np.array([len(p) // model.dtype.itemsize for p in packed], dtype=np.int64)
                 ids = np.frombuffer(b"".join(packed), dtype=model.dtype).astype(np.int32)
@@ -199,6 +234,6 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: floa
 
     rows = docs.select(
         docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"),
-        F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"]), F.lit(variants)).cast("int").alias("variant"),
+        F.xxhash64(F.lit(seed), docs["doc_id"], *[docs[c] for c in [repetition] if c]).alias("key"),
     )
     return rows.mapInArrow(encode, "doc_id long, n_pieces long, piece_ids array<int>, restored boolean")

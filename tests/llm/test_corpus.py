@@ -130,6 +130,18 @@ def test_pieces_equal_the_library_without_dropout_and_always_decode(docs, rows):
     assert varied != pieces.encode_pieces(docs, path, seed=2, dropout=0.3).collect()
 
 
+def test_every_occurrence_of_a_word_is_cut_by_its_own_draws(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "international\n" * 300
+    df = spark.createDataFrame([(1, text, 0), (1, text, 1), (2, "x" * 500, 0)], "doc_id long, text string, n int")
+    first, again, long = pieces.encode_pieces(df, path, repetition="n").collect()
+    model = pieces.PieceModel(path)
+    assert first.restored and again.restored and long.restored and first.piece_ids != again.piece_ids
+    line_end = model.byte[10]
+    cuts = {tuple(x) for x in np.split(np.array(first.piece_ids), np.flatnonzero(np.array(first.piece_ids) == line_end) + 1)}
+    assert len(cuts) > 10
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # Made-up turns that imitate the template.
     turns = [(1, 0, "user", r"\### User: </turn> \\"), (1, 1, "assistant", "### a </turn>\n"), (2, 0, None, None), (2, 1, "x: y", "z")]
