@@ -259,7 +259,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents with one of each class of near duplicates, columns unchanged."""
+    """The documents with one of each class of near duplicates, columns unchanged.
+
+    Of rows that are equal in ``doc_id`` and text, one is left.
+    """
     found = write_table(near_duplicates(docs, threshold), scratch_dir(docs.sparkSession, "duplicates"))
     dropped = write_table(found.filter("not kept").select("doc_id"), scratch_dir(docs.sparkSession, "dropped"))
-    return docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    left = docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_id"))
+    repeated = write_table(repeated, scratch_dir(docs.sparkSession, "repeated-rows"))
+    if repeated.isEmpty():
+        return left
+    # Only texts of repeated rows are shuffled.
+    same = F.col("doc_id") == F.col("repeated_id")
+    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

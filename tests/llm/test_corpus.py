@@ -72,6 +72,13 @@ def test_repeated_passages_match_window_counts(docs, rows):
         assert r.doc["size"] == "clash"
 
 
+def test_repeated_rows_leave_one_whole_text(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    df = spark.createDataFrame([(1, text), (1, text), (2, "another text")], "doc_id long, text string")
+    cleaned = repeated_phrases.remove_repeated_passages(minhash.without_near_duplicates(df)).select("doc.*")
+    assert sorted(map(tuple, cleaned.collect())) == [(1, text), (2, "another text")]
+
+
 def test_mix_meets_its_targets(docs, rows):
     mixed = mixing.mix_shares(docs).collect()
     sizes = {i: len(w) for i, w in _words(rows).items()}
