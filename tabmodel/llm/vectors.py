@@ -7,14 +7,15 @@ share of all vectors at the similarity threshold.  What it meets there is
 compared in double precision.
 
 Copies of a vector are searched once and counted as often as they occur.  Vectors
-that are null, zero, of another length than most, or hold null or non-finite
-components link with nothing.
+of each length have a grid of their own and link only with each other.  Vectors
+that are null, zero, or hold null or non-finite components link with nothing.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +105,9 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """Vectors that have a direction, of the most common length."""
+    """Vectors that have a direction."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    clean = vectors.filter(F.coalesce(sound, F.lit(False)))
-    lengths = clean.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return clean.filter(F.size("embedding") == (lengths["length"] if lengths else 0))
+    return vectors.filter(F.coalesce(sound, F.lit(False)))
 
 
 def _compare(table: pa.Table, similarity: float) -> pa.Table:
@@ -126,18 +125,13 @@ def _compare(table: pa.Table, similarity: float) -> pa.Table:
     })
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = TARGET_RECALL) -> DataFrame:
-    """``vec_id``, ``n_links`` (other vectors at least so similar), ``component_id`` and ``kept``."""
-    spark = vectors.sparkSession
-    ship_package(spark)
-    rows = vectors.select(vectors["vec_id"].cast("long").alias("vec_id"), vectors["embedding"].cast("array<double>").alias("embedding"))
-    usable = _usable(rows)
+def _linked(usable: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``of`` (a vector), ``n_links`` and ``component_id``, for vectors of one length."""
+    spark = usable.sparkSession
     distinct = write_table(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight")), scratch_dir(spark, "vectors")
     )
     n = distinct.count()
-    if not n:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("first"), "first").limit(SAMPLE).select("embedding").toArrow()
     n_codes = min(MAX_CODES, max(1, round(math.sqrt(n / VECTORS_PER_CELL))))
     grid = spark.sparkContext.broadcast(Grid(_matrix(sample["embedding"]), n_codes, similarity, recall))
@@ -175,7 +169,18 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, recall:
     classes = connected_components(met.filter("first != root").select(F.col("first").alias("a"), F.col("root").alias("b")))
     found = distinct.join(links, "first").join(classes.withColumnRenamed("node", "first"), "first", "left")
     found = found.select(F.col("embedding"), (F.col("n") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
-    members = usable.select("vec_id", "embedding").join(found, "embedding").select(F.col("vec_id").alias("of"), "n_links", "component_id")
+    return usable.select("vec_id", "embedding").join(found, "embedding").select(F.col("vec_id").alias("of"), "n_links", "component_id")
+
+
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, recall: float = TARGET_RECALL) -> DataFrame:
+    """``vec_id``, ``n_links`` (other vectors at least so similar), ``component_id`` and ``kept``."""
+    ship_package(vectors.sparkSession)
+    rows = vectors.select(vectors["vec_id"].cast("long").alias("vec_id"), vectors["embedding"].cast("array<double>").alias("embedding"))
+    usable = _usable(rows)
+    lengths = [r["length"] for r in usable.select(F.size("embedding").alias("length")).distinct().orderBy("length").collect()]
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    members = reduce(DataFrame.unionByName, [_linked(usable.filter(F.size("embedding") == n), similarity, recall) for n in lengths])
     out = rows.select("vec_id").join(members, F.col("vec_id") == F.col("of"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

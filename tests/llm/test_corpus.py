@@ -232,6 +232,14 @@ def test_vectors_match_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    table = [(1, [1.0, 2.0, 3.0]), (2, [3.0, 1.0, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 2.0]), (5, [2.0, 4.0]), (6, [2.0]), (7, [3.0]), (8, [-1.0])]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (0, 1), 2: (0, 2), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (1, 6), 7: (1, 6), 8: (0, 8)
+    }
+
+
 def test_language_model_counts_and_learns(docs, rows):
     scores = language_model.score_documents(docs).collect()
     words = {i: [*re.findall(WORD, (t or "").encode().lower().decode()), None] for i, t, *_ in rows}
