@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabmodel.llm import language_model, licenses, minhash, mixing, pieces, quality, repeated_phrases, token_shards, vectors
+from tabmodel.llm import collocations, contamination, divergence, language_model, licenses, minhash, mixing, pieces, quality, repeated_phrases, token_shards, vectors
 from tabmodel.llm.words import word_array
 from tabmodel.sources.tables import read_table
 
@@ -66,3 +66,23 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document under the language model and under word counts."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many words those cover."""
+    found = contamination.contaminated_documents(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    n_hit = contamination.covered_words(F.col("spans"))
+    return found.select(
+        "doc.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source is from that of the others, and by which terms."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
