@@ -28,18 +28,20 @@ PHRASE = 10
 # Bytes of phrases that one pass over the documents takes along to every task.
 BLOCK_BYTES = 32_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-_OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+# Characters of a word, as they stand in a text and between words.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def normalised(text: Column) -> Column:
     """The text with A-Z in lower case and all other characters as they are."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def normalised_words(text: Column) -> Column:
     """The words that count for a comparison with benchmark items."""
-    return F.array_remove(F.split(normalised(text), _OTHER + "+"), "")
+    return F.array_remove(F.split(normalised(F.coalesce(text, F.lit(""))), OTHER + "+"), "")
 
 
 def item_phrases(items: DataFrame, size: int = PHRASE) -> DataFrame:
@@ -47,14 +49,13 @@ def item_phrases(items: DataFrame, size: int = PHRASE) -> DataFrame:
     words = items.select(F.col("item_id").cast("string").alias("item"), normalised_words(F.col("text")).alias("w")).filter(F.size("w") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1)))
     phrases = words.select("item", F.explode(F.transform(starts, lambda i: F.slice("w", i, size))).alias("phrase"))
-    return phrases.groupBy("phrase").agg(F.sort_array(F.collect_set("item")).alias("items")).select(
-        "phrase", "items", F.size("phrase").alias("words"), F.xxhash64(F.transform("phrase", lambda w: F.xxhash64(w))).alias("code"),
-    )
+    found = phrases.groupBy("phrase").agg(F.sort_array(F.collect_set("item")).alias("items")).withColumn("words", F.size("phrase"))
+    return found.withColumn("code", _code(F.col("phrase"), F.lit(0), size))
 
 
-def _window_codes(codes: Column, size: Column) -> Column:
-    starts = F.when(F.size(codes) >= size, F.sequence(F.lit(1), F.size(codes) - size + 1))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(codes, i, size)))
+def _code(words: Column, start: Column, size: int) -> Column:
+    """Hash of ``size`` consecutive words, or of those that are left."""
+    return F.xxhash64(*[F.get(words, start + i) for i in range(size)])
 
 
 def phrase_hits(docs: DataFrame, items: DataFrame, size: int = PHRASE) -> DataFrame:
@@ -63,11 +64,14 @@ def phrase_hits(docs: DataFrame, items: DataFrame, size: int = PHRASE) -> DataFr
     weight = F.sum(F.octet_length(F.array_join("phrase", " ")) + 16 * F.size("items") + 100)
     lengths = phrases.groupBy("words").agg(weight.alias("bytes")).collect()  # one row per phrase length, ten at most
     blocks = max(1, math.ceil(sum(r["bytes"] for r in lengths) / BLOCK_BYTES))
-    sizes = F.array(*[F.lit(r["words"]) for r in lengths]) if lengths else F.array().cast("array<int>")
 
     words = docs.select("doc_id", F.md5("text").alias("digest"), normalised_words(F.col("text")).alias("w"))
-    coded = words.withColumn("codes", F.transform("w", lambda w: F.xxhash64(w))).withColumn("size", F.explode(sizes))
-    windows = coded.select("doc_id", "digest", "w", "size", F.posexplode(_window_codes(F.col("codes"), F.col("size"))).alias("start", "window"))
+    placed = words.select("*", F.posexplode_outer("w").alias("start", "first")).drop("first")
+    codes = [F.struct(F.lit(r["words"]).alias("size"), _code(F.col("w"), F.col("start"), r["words"]).alias("window")) for r in lengths]
+    if len(codes) == 1:
+        windows = placed.select("*", codes[0]["size"].alias("size"), codes[0]["window"].alias("window"))
+    else:
+        windows = placed.select("*", F.inline(F.array(*codes) if codes else F.array().cast("array<struct<size:int,window:bigint>>")))
 
     def hits(block: int) -> DataFrame:
         part = phrases.filter(F.pmod("code", F.lit(blocks)) == block)
@@ -98,7 +102,7 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, size: int = PHRASE
     text = docs["text"]
     rows = docs.select(
         F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.md5(text).alias("digest"),
-        F.coalesce(F.regexp_count(normalised(text), F.lit(_WORD + "+")), F.lit(0)).cast("long").alias("n_words"),
+        F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), OTHER + "+"), "")).cast("long").alias("n_words"),
     )
     same = F.col("doc.doc_id").eqNullSafe(F.col("hit.doc_id")) & (F.col("digest") == F.col("hit.digest"))
     return rows.join(hits, same, "left").select(
@@ -113,9 +117,7 @@ def covered_words(spans: Column) -> Column:
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """The text without the words in ``spans`` and what follows each of them up to the next word."""
-    word = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-    other = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-    pieces = F.regexp_extract_all(text, F.lit(f"{word}+{other}*"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(f"{WORD}+{OTHER}*"), F.lit(0))
 
     def left(pieces: Column) -> Column:
         bounds = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.size(pieces)))
@@ -124,7 +126,7 @@ def _without_spans(text: Column, spans: Column) -> Column:
             end - F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"])))
         return F.array_join(F.flatten(gaps), "")
 
-    return F.concat(F.regexp_extract(text, f"^{other}*", 0), bind(pieces, left))
+    return F.concat(F.regexp_extract(text, f"^{OTHER}*", 0), bind(pieces, left))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, remove: str = "spans", size: int = PHRASE) -> DataFrame:

@@ -18,9 +18,11 @@ Null texts, languages and sources count as empty strings.
 
 from __future__ import annotations
 
-import string
+import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,54 +33,86 @@ from tabmodel.session import scratch_dir, ship_package, write_table
 
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
-SCALE = 1_000_000_000
-# Distinct terms that a task holds before it passes its counts on.
-HELD_TERMS = 200_000
+# Distinct terms of all groups that a task holds before it passes its counts on.
+HELD_TERMS = 400_000
+# Bytes of text whose terms are merged in one part.
+PART_BYTES = 8_000_000
 # Terms times groups in a block of the product, groups on one side of it, and columns of one matrix.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 200_000
 BLOCK_GROUPS = 256
 BLOCK_COLUMNS = 2048
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its occurrences ``n`` and the documents ``docs`` that hold it."""
-    ship_package(docs.sparkSession)
+def kept_terms(docs: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``term``, its occurrences ``n`` there and ``all_n`` in the language, for terms in enough documents.
 
-    def table(held: dict) -> pa.RecordBatch:
-        rows = [(lang, source, term, n, docs[term]) for (lang, source), (total, docs) in held.items() for term, n in total.items()]
-        columns = list(zip(*rows, strict=True)) or [()] * 5
-        terms = pa.array(columns[2], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), terms, pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64())],
-            names=["lang", "source", "term", "n", "docs"])
+    ``first`` is 1 in one row of each of a language's terms and 0 in its others.
+    Tasks pass their counts on in packed rows, one for each language and part of
+    the vocabulary; all counts of a term meet in one part.
+    """
+    ship_package(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = math.ceil((size + 1) / PART_BYTES)
+
+    def packed(held: dict) -> Iterator[pa.RecordBatch]:
+        for lang in {lang for lang, _ in held}:
+            groups = {source: counts for (la, source), counts in held.items() if la == lang}
+            terms = [term for total, _ in groups.values() for term in total]
+            part = np.fromiter(map(zlib.crc32, terms), np.int64, len(terms)) % parts
+            order = np.argsort(part, kind="stable")
+            found, starts = np.unique(part[order], return_index=True)
+            bounds = pa.array(np.append(starts, len(order)).astype(np.int32))
+            columns = [
+                pa.array(list(groups), pa.string()).take(pa.array(np.repeat(np.arange(len(groups)), [len(t) for t, _ in groups.values()]))),
+                pa.array(terms, pa.binary()).cast(pa.string()),
+                pa.array(np.fromiter(chain.from_iterable(t.values() for t, _ in groups.values()), np.int64, len(terms))),
+                pa.array(np.fromiter(chain.from_iterable(map(seen.__getitem__, t) for t, seen in groups.values()), np.int64, len(terms))),
+            ]
+            lists = [pa.ListArray.from_arrays(bounds, c.take(pa.array(order))) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), *lists], names=["lang", "part", "source", "term", "n", "docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
         size = 0
         for batch in batches:
-            for lang, source, text in zip(*(batch[c] for c in ("lang", "source", "text")), strict=True):
-                total, seen = held.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
+            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"], strict=True):
+                total, seen = held.setdefault((lang, source), (Counter(), Counter()))
                 terms = text.as_buffer().to_pybytes().translate(_LETTERS).split() if text.is_valid else []
                 size -= len(total)
                 total.update(terms)
                 seen.update(set(terms))
                 size += len(total)
                 if size > HELD_TERMS:
-                    yield table(held)
+                    yield from packed(held)
                     held, size = {}, 0
-        yield table(held)
+        yield from packed(held)
+
+    def merge(table: pa.Table) -> pa.Table:
+        flat = pa.table({c: pa.compute.list_flatten(table[c]) for c in ("source", "term", "n", "docs")})
+        counts = flat.group_by(["source", "term"]).aggregate([("n", "sum"), ("docs", "sum")])
+        totals = counts.group_by("term").aggregate([("n_sum", "sum"), ("docs_sum", "sum")])
+        kept = totals.filter(pa.compute.field("docs_sum_sum") >= MIN_DOCUMENTS)
+        at = pa.compute.index_in(counts["term"], value_set=kept["term"].combine_chunks())
+        found = counts.filter(at.is_valid())
+        at = at.drop_null()
+        first = np.zeros(len(found), dtype=np.int64)
+        first[np.unique(np.asarray(at), return_index=True)[1]] = 1
+        lang = pa.array([table["lang"][0].as_py()] * len(found), pa.string())
+        return pa.table({"lang": lang, "source": found["source"], "term": found["term"], "n": found["n_sum"], "all_n": kept["n_sum_sum"].take(at), "first": first})
 
     keys = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
-    parts = docs.select(*keys, "text").mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    counts = docs.select(*keys, "text").mapInArrow(count, "lang string, part long, source array<string>, term array<string>, n array<long>, docs array<long>")
+    return counts.groupBy("lang", "part").applyInArrow(merge, "lang string, source string, term string, n long, all_n long, first long")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
-    """The smoothed share of a term, in billionths and at least 1."""
-    wide = (count + 1).cast("decimal(19,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return F.call_function("div", wide, (total + terms).cast("decimal(19,0)")) + 1
+    """The smoothed share of a term, in billionths and at least 1; exact in 64 bits up to 10^13 words."""
+    whole = total + terms
+    first = (count + 1) * 100_000
+    rest = (first % whole) * 10_000
+    return F.call_function("div", first, whole) * 10_000 + F.call_function("div", rest, whole) + 1
 
 
 def priced_products(levels: np.ndarray, shares: np.ndarray, wanted: int) -> np.ndarray:
@@ -153,14 +187,11 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     ``term`` give a term that the source uses more than its language does.
     """
     spark = docs.sparkSession
-    counts = write_table(term_counts(docs), scratch_dir(spark, "terms"))
-    kept = counts.groupBy("lang", "term").agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs")).filter(F.col("docs") >= MIN_DOCUMENTS).drop("docs")
-    entries = write_table(counts.drop("docs").join(kept, ["lang", "term"]), scratch_dir(spark, "kept-terms"))
+    entries = write_table(kept_terms(docs), scratch_dir(spark, "terms"))
 
     # One row per group and one per language: few, whatever the size of the corpus.
     sizes = entries.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    terms = entries.select("lang", "term").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    whole = entries.groupBy("lang").agg(F.sum("n").alias("lang_size")).join(terms, "lang")
+    whole = entries.groupBy("lang").agg(F.sum("n").alias("lang_size"), F.sum("first").alias("terms"))
     groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     groups = groups.join(sizes, ["lang", "source"], "left").join(whole, "lang", "left").fillna(0, ["size", "lang_size", "terms"])
     tile = F.floor((F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1) / BLOCK_GROUPS)

@@ -44,7 +44,7 @@ def items(spark, rows):
 def _hits(words, items):
     hit, found = set(), set()
     for item, text in items:
-        w = re.findall(contamination._WORD + "+", (text or "").translate(ASCII_LOWER))
+        w = re.findall(contamination.WORD + "+", (text or "").translate(ASCII_LOWER))
         for size, start in [(min(10, len(w)), s) for s in range(max(1, len(w) - 9))] if w else []:
             for i in range(len(words) - size + 1):
                 if words[i : i + size] == w[start : start + size]:
@@ -60,7 +60,7 @@ def test_benchmark_passages_match_a_search_for_every_phrase(docs, items, rows, m
     found = contamination.contaminated_documents(docs, items).withColumn("n_hit", contamination.covered_words(contamination.F.col("spans"))).collect()
     assert Counter((r.doc.doc_id, r.doc.text) for r in found) == Counter(r[:2] for r in rows)
     for r in {(r.doc.doc_id, r.doc.text): r for r in found if len(r.doc.text or "") < 5000}.values():
-        words = re.findall(contamination._WORD + "+", (r.doc.text or "").translate(ASCII_LOWER))
+        words = re.findall(contamination.WORD + "+", (r.doc.text or "").translate(ASCII_LOWER))
         hit, ids = _hits(words, known)
         assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(ids))
         assert {i for s in r.spans for i in range(s.start, s.end)} == hit
@@ -88,9 +88,9 @@ def _best_phrases(rows, top):
     out = []
     for lang, f in counts.items():
         found = []
-        for p, a in f.items():
-            longer = [q for q in f if len(q) == 3 and len(p) == 2 and f[q] >= 10 and p in (q[:2], q[1:]) and 100 * f[q] >= 50 * a]
-            if len(p) > 1 and a >= 10 and not longer:
+        common = {p: a for p, a in f.items() if len(p) > 1 and a >= 10}
+        for p, a in common.items():
+            if not any(p in (q[:2], q[1:]) and 100 * b >= 50 * a for q, b in common.items() if len(q) == 3):
                 score, k = min((1_000_000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
                 found.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
         out += [(lang, i, p.decode(), -a, left, right, size[lang], -s) for i, (s, a, p, left, right) in enumerate(sorted(found)[:top], 1)]
