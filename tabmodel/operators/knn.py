@@ -1,16 +1,26 @@
 """Exact k-nearest-neighbour search and votes.
 
-MLlib has no exact nearest-neighbour join, so the search is a blocked
-nested loop: query rows are hashed into Q blocks and training rows into T
-blocks, each block is replicated to the blocks it must meet, and every
-(query block, training block) pair is one ``cogroup().applyInPandas`` group.
-A group computes its distance matrix with NumPy and emits only the local
-k best per query row; a window then keeps the global k best.  No group ever
-holds more than two blocks, and nothing but k candidates per query row and
-block pair is shuffled out.
+MLlib has no exact nearest-neighbour join.  Comparing all pairs grows with the
+square of the table, so the search compares a query row only with training rows
+that can be among its nearest:
+
+1. Some training rows serve as pivots, about as many as the square root of the
+   table's size.  Every training row belongs to the cell of its nearest pivot.
+2. Of each cell the least, the k least and the greatest distance to its pivot are
+   known, and how many rows of each group (the folds of cross-validation) it holds.
+3. By the triangle inequality, a query row at distance ``p`` from a pivot has k
+   neighbours within ``p`` plus the cell's k-th distance, counting rows of other
+   groups only, and within the greatest ``p + greatest`` of any cells that hold k
+   such rows together.  The least of these bounds is the row's reach.  A cell whose
+   rows are all farther away (``p - greatest`` or ``least - p``) is never visited.
+4. Each cell meets its visitors in one ``cogroup().applyInPandas`` group, which
+   emits its k best per query row; a window keeps the k best of all.
+
+Large cells are split, and so are the visitors of a cell, so no group grows with
+the table.  Of equal training rows only the k that win ties are compared.
 
 Distances are Euclidean, summed over the features in their given order, so
-the same pair gets the same distance in any block.  Equal distances go to
+the same pair gets the same distance in any cell.  Equal distances go to
 the smaller training key.
 """
 
@@ -26,11 +36,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmodel.operators.clean import qcol
-from tabmodel.session import ship_package
+from tabmodel.session import scratch_dir, ship_package, write_table
 
 # Largest block of rows on either side of one distance matrix (2048 x 2048
 # doubles is 32 MiB per matrix).
 MAX_BLOCK_ROWS = 2048
+# Query rows that one group holds, rows of a cell in small tables, and pivots, which every task knows.
+MAX_VISITORS = 16 * MAX_BLOCK_ROWS
+CELL_ROWS = 256
+MAX_PIVOTS = 8192
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("query_key", T.StringType()),
@@ -40,15 +54,13 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _block_count(n: int, rows: int) -> int:
-    return max(1, math.ceil(n / rows))
-
-
-def _block_rows(n_query: int, n_train: int, parallelism: int) -> int:
-    """Block size giving at least about 2x parallelism block pairs, capped."""
-    target_pairs = max(1, 2 * parallelism)
-    side = math.sqrt(max(1, n_query) * max(1, n_train) / target_pairs)
-    return int(min(MAX_BLOCK_ROWS, max(64, math.ceil(side))))
+def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows of ``x`` from all rows of ``y``."""
+    dist = np.zeros((len(x), len(y)))
+    for j in range(x.shape[1]):
+        diff = x[:, j, None] - y[None, :, j]
+        dist += diff * diff
+    return dist
 
 
 def _local_best(k: int, d: int, grouped: bool):
@@ -62,19 +74,20 @@ def _local_best(k: int, d: int, grouped: bool):
         tx = t[fcols].to_numpy(dtype=np.float64)
         if np.isnan(qx).any() or np.isnan(tx).any():
             raise ValueError("nearest-neighbour features must not be null")
-        dist = np.zeros((len(q), len(t)))
-        for j in range(d):
-            diff = qx[:, j, None] - tx[None, :, j]
-            dist += diff * diff
-        if grouped:
-            same = q["_qg"].to_numpy()[:, None] == t["_tg"].to_numpy()[None, :]
-            dist[same] = np.inf
         keep = min(k, len(t))
-        order = np.argsort(dist, axis=1, kind="stable")[:, :keep]
-        chosen = np.take_along_axis(dist, order, axis=1)
-        rows = np.repeat(np.arange(len(q)), keep)
-        cols = order.ravel()
-        vals = chosen.ravel()
+        found = []
+        for start in range(0, len(q), MAX_BLOCK_ROWS):
+            dist = _distances(qx[start:start + MAX_BLOCK_ROWS], tx)
+            if grouped:
+                dist[q["_qg"].to_numpy()[start:start + MAX_BLOCK_ROWS, None] == t["_tg"].to_numpy()[None, :]] = np.inf
+            # All columns up to the k-th distance, in key order; ties beyond k go after sorting.
+            row, col = np.nonzero(dist <= np.partition(dist, keep - 1, axis=1)[:, keep - 1:keep])
+            order = np.lexsort((dist[row, col], row))
+            row, col = row[order], col[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            row, col = row[rank < keep], col[rank < keep]
+            found.append((row + start, col, dist[row, col]))
+        rows, cols, vals = (np.concatenate(x) for x in zip(*found))
         ok = np.isfinite(vals)
         tk = t["_tk"].to_numpy()
         tl = t["_tl"].to_numpy()
@@ -88,48 +101,166 @@ def _local_best(k: int, d: int, grouped: bool):
     return best
 
 
+class Cells:
+    """Training rows grouped around pivots: what a query row needs to know to choose the cells it visits."""
+
+    def __init__(self, pivots: np.ndarray):
+        self.pivots = pivots
+
+    def learn(self, stats: pd.DataFrame, k: int) -> None:
+        """``stats`` has one row per cell and group: rows ``n``, the range ``least`` to ``greatest`` of distances, the k ``nearest``."""
+        n_cells = len(self.pivots)
+        self.groups = {g: i for i, g in enumerate(sorted(stats["group"].unique()))}
+        self.rows = np.zeros((n_cells, len(self.groups)), dtype=np.int64)
+        self.rows[stats["cell"], stats["group"].map(self.groups)] = stats["n"]
+        self.least, self.greatest = np.full(n_cells, np.inf), np.full(n_cells, -np.inf)
+        np.minimum.at(self.least, stats["cell"], stats["least"])
+        np.maximum.at(self.greatest, stats["cell"], stats["greatest"])
+        # The k-th distance without each group, and in the last row with all groups.
+        self.kth = np.full((len(self.groups) + 1, n_cells), np.inf)
+        for cell, rows in stats.groupby("cell"):
+            nearest, owner = np.concatenate(rows["nearest"].to_list()), np.repeat(rows["group"].map(self.groups), rows["nearest"].map(len))
+            for g in range(len(self.groups) + 1):
+                others = np.sort(nearest[owner != g])
+                if len(others) >= k:
+                    self.kth[g, cell] = others[k - 1]
+        self.parts = np.maximum(1, -(-self.rows.sum(axis=1) // MAX_BLOCK_ROWS))
+        self.first_part = np.cumsum(self.parts) - self.parts
+
+    def nearest(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each row and its distance from the pivot."""
+        dist = _distances(x, self.pivots)
+        cell = dist.argmin(axis=1)
+        return cell, np.sqrt(dist[np.arange(len(x)), cell])
+
+    def visited(self, x: np.ndarray, groups: Sequence | None, k: int) -> np.ndarray:
+        """Which cells (columns) can hold one of the k nearest training rows of each row of ``x``."""
+        to_pivot = np.sqrt(_distances(x, self.pivots))
+        rows = np.broadcast_to(self.rows.sum(axis=1), to_pivot.shape)
+        own = np.full(len(x), -1)
+        if groups is not None:
+            own = np.array([self.groups.get(g, -1) for g in groups])
+            rows = rows - np.where(own[:, None] >= 0, self.rows.T[own], 0)
+        # Rounding may move a bound by far less than this.
+        slack = 1e-12 * (to_pivot + np.maximum(self.greatest, 0))
+        upper = np.where(rows > 0, to_pivot + self.greatest + slack, np.inf)
+        order = np.argsort(upper, axis=1)
+        enough = (np.take_along_axis(rows, order, axis=1).cumsum(axis=1) >= k).argmax(axis=1)
+        reach = np.take_along_axis(upper, np.take_along_axis(order, enough[:, None], axis=1), axis=1)
+        reach = np.minimum(reach, (to_pivot + self.kth[own] + slack).min(axis=1, keepdims=True))
+        lower = np.maximum(to_pivot - self.greatest, self.least - to_pivot) - slack
+        return (rows > 0) & (lower <= reach)
+
+
+def _with_matrix(features: Sequence[str], cells: Cells, add):
+    """Pass each batch and its features to ``add``, in slices whose distances to all pivots are few enough."""
+    rows = max(1, min(MAX_BLOCK_ROWS, MAX_BLOCK_ROWS ** 2 // 2 // len(cells.pivots)))
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), rows):
+                part = pdf.iloc[start:start + rows].copy()
+                x = part[list(features)].to_numpy(dtype=np.float64)
+                if np.isnan(x).any():
+                    raise ValueError("nearest-neighbour features must not be null")
+                yield add(part, x)
+    return run
+
+
+def _added(df: DataFrame, *fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([*df.schema.fields, *[T.StructField(name, kind) for name, kind in fields]])
+
+
+def _cells(train: DataFrame, features: Sequence[str], n_train: int, k: int, cell_rows: int) -> Cells:
+    """Pivots and what is known of their cells; both are bounded, whatever the table's size."""
+    n_pivots = max(1, min(math.ceil(math.sqrt(n_train)), math.ceil(n_train / cell_rows), MAX_PIVOTS))
+    chosen = train.orderBy(F.xxhash64("_tk"), "_tk").select(*features).limit(n_pivots).toPandas()
+    cells = Cells(np.unique(chosen.to_numpy(dtype=np.float64), axis=0))
+
+    def place(part: pd.DataFrame, x: np.ndarray) -> pd.DataFrame:
+        cell, distance = cells.nearest(x)
+        return pd.DataFrame({"cell": cell, "group": part["_tg"].to_numpy(), "distance": distance})
+
+    def summarise(batches):
+        """One row per cell and group of a whole partition."""
+        by = ["cell", "group"]
+        sizes, near = [], None
+        for placed in _with_matrix(features, cells, place)(batches):
+            sizes.append(placed.groupby(by)["distance"].agg(["size", "min", "max"]))
+            sizes = [pd.concat(sizes).groupby(level=by).agg({"size": "sum", "min": "min", "max": "max"})]
+            near = pd.concat([near, placed]).sort_values("distance").groupby(by).head(k)
+        if sizes:
+            found = sizes[0].set_axis(["n", "least", "greatest"], axis=1)
+            yield found.join(near.groupby(by)["distance"].agg(list).rename("nearest")).reset_index()
+
+    schema = T.StructType([
+        T.StructField("cell", T.IntegerType()), T.StructField("group", train.schema["_tg"].dataType), T.StructField("n", T.LongType()),
+        T.StructField("least", T.DoubleType()), T.StructField("greatest", T.DoubleType()), T.StructField("nearest", T.ArrayType(T.DoubleType()))])
+    cells.learn(train.select("_tg", *features).mapInPandas(summarise, schema).groupBy("cell", "group").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("greatest").alias("greatest"),
+        F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")).toPandas(), k)
+    return cells
+
+
+def _visits(query: DataFrame, features: Sequence[str], cells: Cells, k: int, grouped: bool) -> DataFrame:
+    """``query`` with the parts of cells that each row has to meet, as ``_parts``."""
+    def choose(part: pd.DataFrame, x: np.ndarray) -> pd.DataFrame:
+        visited = cells.visited(x, part["_qg"] if grouped else None, k)
+        each = [np.concatenate([np.arange(cells.parts[c]) + cells.first_part[c] for c in np.flatnonzero(row)]) for row in visited]
+        return part.assign(_parts=each)
+
+    return query.mapInPandas(_with_matrix(features, cells, choose), _added(query, ("_parts", T.ArrayType(T.IntegerType()))))
+
+
 def nearest_neighbours(query: DataFrame, train: DataFrame, key: str, features: Sequence[str],
                        label: str, k: int, group: str | None = None,
-                       block_rows: int | None = None) -> DataFrame:
+                       cell_rows: int = CELL_ROWS) -> DataFrame:
     """The k nearest training rows of every query row, exactly.
 
     ``key`` is a unique string column on both sides and ``label`` an int
-    column of ``train``.  With ``group``, a query row only meets training
-    rows of another group value (the folds of cross-validation).  Returns
-    query_key, rank (1 is nearest), neighbour_key, neighbour_label, distance.
-    A null feature, or k above the training rows a query row may meet, is an
-    error.
+    column of ``train``.  With ``group``, a column of few values, a query row
+    only meets training rows of another group (the folds of cross-validation).
+    Returns query_key, rank (1 is nearest), neighbour_key, neighbour_label,
+    distance.  A null feature, or k above the training rows a query row may
+    meet, is an error.  Cells hold at least about ``cell_rows`` rows.
     """
-    ship_package(query.sparkSession)
-    features = list(features)
-    d = len(features)
-    n_query = query.count()
-    if group is None:
-        n_train = train.count()
-        reachable = n_train
-    else:
-        sizes = train.groupBy(group).count().collect()
-        n_train = sum(r["count"] for r in sizes)
-        reachable = n_train - max((r["count"] for r in sizes), default=0)
+    spark = query.sparkSession
+    ship_package(spark)
+    fcols = [f"_f{j}" for j in range(len(features))]
+    values = [qcol(f).cast("double").alias(c) for f, c in zip(features, fcols)]
+    q = query.select(qcol(key).alias("_qk"), *values, *([qcol(group).alias("_qg")] if group else []))
+    t = train.select(qcol(key).alias("_tk"), qcol(label).cast("int").alias("_tl"), *values,
+                     (qcol(group) if group else F.lit(0)).alias("_tg"))
+    sizes = [r["count"] for r in t.groupBy("_tg").count().collect()]
+    n_train = sum(sizes)
+    reachable = n_train - (max(sizes, default=0) if group else 0)
     if k > reachable:
         raise ValueError(f"k={k} exceeds the {reachable} training rows available to a query row")
-    parallelism = query.sparkSession.sparkContext.defaultParallelism
-    rows = block_rows or _block_rows(n_query, n_train, parallelism)
-    nq, nt = _block_count(n_query, rows), _block_count(n_train, rows)
-
-    fq = [qcol(f).cast("double").alias(f"_f{j}") for j, f in enumerate(features)]
-    qsel = [qcol(key).alias("_qk"), *fq] + ([qcol(group).alias("_qg")] if group else [])
-    tsel = [qcol(key).alias("_tk"), qcol(label).cast("int").alias("_tl"),
-            *[qcol(f).cast("double").alias(f"_f{j}") for j, f in enumerate(features)]]
-    tsel += [qcol(group).alias("_tg")] if group else []
-    q = (query.select(*qsel)
-         .withColumn("_qb", F.pmod(F.xxhash64("_qk"), F.lit(nq)))
-         .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(nt - 1)))))
-    t = (train.select(*tsel)
-         .withColumn("_tb", F.pmod(F.xxhash64("_tk"), F.lit(nt)))
-         .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))))
-    candidates = (q.groupBy("_qb", "_tb").cogroup(t.groupBy("_qb", "_tb"))
-                  .applyInPandas(_local_best(k, d, group is not None), CANDIDATE_SCHEMA))
+
+    cells = _cells(t, fcols, n_train, k, cell_rows)
+    if cells.parts.max() > 1:
+        copies = Window.partitionBy(*fcols, "_tg").orderBy("_tk")
+        t = t.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k).drop("_copy")
+
+    def part_of(part: pd.DataFrame, x: np.ndarray) -> pd.DataFrame:
+        cell, _ = cells.nearest(x)
+        return part.assign(_part=cells.first_part[cell] + part["_spread"].to_numpy() % cells.parts[cell]).drop(columns="_spread")
+
+    spread = t.withColumn("_spread", F.pmod(F.xxhash64("_tk"), F.lit(1 << 30)))
+    t = spread.mapInPandas(_with_matrix(fcols, cells, part_of), _added(t, ("_part", T.IntegerType())))
+    visits = _visits(q, fcols, cells, k, group is not None)
+    if query.count() > MAX_VISITORS:
+        visits = write_table(visits, scratch_dir(spark, "visits"))
+        q = visits.withColumn("_part", F.explode("_parts")).drop("_parts")
+        shares = q.groupBy("_part").agg(F.ceil(F.count(F.lit(1)) / MAX_VISITORS).cast("int").alias("_shares"))
+        shares = write_table(shares, scratch_dir(spark, "shares"))
+        q = q.join(F.broadcast(shares), "_part").withColumn("_share", F.pmod(F.xxhash64("_qk"), F.col("_shares")).cast("int")).drop("_shares")
+        t = t.join(F.broadcast(shares), "_part").withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))).drop("_shares")
+    else:
+        q = visits.withColumn("_part", F.explode("_parts")).drop("_parts").withColumn("_share", F.lit(0))
+        t = t.withColumn("_share", F.lit(0))
+    candidates = (q.groupBy("_part", "_share").cogroup(t.groupBy("_part", "_share"))
+                  .applyInPandas(_local_best(k, len(fcols), group is not None), CANDIDATE_SCHEMA))
     nearest = Window.partitionBy("query_key").orderBy("distance", "neighbour_key")
     return (candidates.withColumn("rank", F.row_number().over(nearest))
             .filter(F.col("rank") <= k)

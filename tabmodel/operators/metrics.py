@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabmodel.functions.ranking import totals_before, unit_interval_bucket
@@ -65,6 +65,28 @@ def roc_auc(preds: DataFrame, label: str = "label", score: str = "probability",
                          F.col("_area") / (F.col("_p").cast("double") * F.col("_n"))).alias("auc"))
 
 
+def roc_points(preds: DataFrame, label: str = "label", score: str = "probability", by: Sequence[str] = ()) -> DataFrame:
+    """The ROC curve per group: one row per distinct score in [0, 1], taken as the ``threshold``.
+
+    ``tp`` and ``fp`` count rows of class 1 and 0 that score at least the
+    threshold; ``tpr`` and ``fpr`` are their shares of each class, null for a
+    class without rows.
+    """
+    by = list(by)
+    y = F.col(label)
+    points = preds.groupBy(*by, F.col(score).alias("threshold")).agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
+    totals = points.groupBy(*by).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    for value in ("_pos", "_neg"):
+        points = totals_before(points, value, "threshold", by=by, bucket=unit_interval_bucket(F.col("threshold")), name=f"{value}_below")
+    tp, fp = F.col("_p") - F.col("_pos_below"), F.col("_n") - F.col("_neg_below")
+    return points.join(F.broadcast(totals), by).select(
+        *by, "threshold", tp.alias("tp"), fp.alias("fp"), _ratio_or_null(tp, F.col("_p")).alias("tpr"), _ratio_or_null(fp, F.col("_n")).alias("fpr"))
+
+
+def _ratio_or_null(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part / whole)
+
+
 def binned_roc_auc(preds: DataFrame, label: str = "label", score: str = "probability",
                    by: Sequence[str] = (), bins: int = 1 << 20) -> DataFrame:
     """ROC AUC per group from a fixed histogram of scores in [0, 1].

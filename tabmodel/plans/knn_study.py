@@ -18,6 +18,7 @@ from tabmodel.operators.knn import grid_votes, nearest_neighbours, vote
 from tabmodel.operators.metrics import confusion_counts, holdout_scores, rates, roc_auc
 from tabmodel.plans.prepare import AREA_KEY, LABEL, ROW_ID
 from tabmodel.plans.study import KEY, Study
+from tabmodel.session import scratch_dir, write_table
 
 BASELINE_K = 5
 GRID_MAX_K = 20
@@ -40,14 +41,23 @@ def holdout_neighbours(study: Study, features: Sequence[str], k: int = BASELINE_
 
 
 def holdout_predictions(study: Study, features: Sequence[str], k: int = BASELINE_K,
-                        weights: str = "uniform", epsilon: float | None = None) -> DataFrame:
-    """NAME, OBJECTID, Obese, probability, prediction for every test row."""
-    votes = vote(holdout_neighbours(study, features, k, epsilon), k, weights)
+                        weights: str = "uniform", epsilon: float | None = None,
+                        neighbours: DataFrame | None = None) -> DataFrame:
+    """NAME, OBJECTID, Obese, probability, prediction for every test row.
+
+    ``neighbours`` is a search for at least k neighbours that was done before.
+    """
+    votes = vote(neighbours or holdout_neighbours(study, features, k, epsilon), k, weights)
     test = study.split().filter("is_test").select(KEY, AREA_KEY, ROW_ID, LABEL)
     return (test.join(votes, test[KEY] == votes["query_key"])
             .select(AREA_KEY, ROW_ID, LABEL, "probability", "prediction"))
 
 
+def shared_neighbours(study: Study, features: Sequence[str], *ks: int) -> DataFrame:
+    """One written search that serves votes of every number of neighbours in ``ks``."""
+    return write_table(holdout_neighbours(study, features, max(ks)), scratch_dir(study.spark, "neighbours"))
+
+
 def neighbour_evidence(study: Study, features: Sequence[str], k: int = BASELINE_K,
                        epsilon: float | None = None) -> DataFrame:
     """Each test row's k nearest training rows with their distances."""
@@ -117,9 +127,9 @@ def chosen(scores: DataFrame, metric: str) -> tuple[int, str]:
     return int(row["n_neighbors"]), str(row["weights"])
 
 
-def holdout_report(study: Study, features: Sequence[str], k: int, weights: str) -> DataFrame:
+def holdout_report(study: Study, features: Sequence[str], k: int, weights: str, neighbours: DataFrame | None = None) -> DataFrame:
     """accuracy, precision, recall, auc of one candidate fitted on training rows."""
-    return holdout_scores(holdout_predictions(study, features, k, weights), LABEL, "prediction", "probability")
+    return holdout_scores(holdout_predictions(study, features, k, weights, neighbours=neighbours), LABEL, "prediction", "probability")
 
 
 def cross_validated_report(oof: DataFrame, k: int, weights: str) -> DataFrame:
@@ -139,14 +149,15 @@ def knn_report(study: Study) -> DataFrame:
     """
     feats = study.features(keep_label_source=True, drop_incomplete=True)
     cols = ["stage", "n_neighbors", "weights", "accuracy", "precision", "recall", "auc"]
-    base = holdout_report(study, feats, BASELINE_K, "uniform").select(
-        F.lit("baseline_holdout").alias("stage"), F.lit(BASELINE_K).alias("n_neighbors"),
-        F.lit("uniform").alias("weights"), "accuracy", "precision", "recall", "auc")
     # Written once: the choice of candidate and the cross-validated row both read it.
     oof = study._cached("knn_report_out_of_fold", lambda: out_of_fold_predictions(study, feats))
     k, weights = chosen(grid_scores(fold_metrics(oof)), "accuracy")
+    nb = shared_neighbours(study, feats, BASELINE_K, k)
+    base = holdout_report(study, feats, BASELINE_K, "uniform", nb).select(
+        F.lit("baseline_holdout").alias("stage"), F.lit(BASELINE_K).alias("n_neighbors"),
+        F.lit("uniform").alias("weights"), "accuracy", "precision", "recall", "auc")
     cv = cross_validated_report(oof, k, weights).select(F.lit("tuned_cross_validated").alias("stage"), *cols[1:])
-    tuned = holdout_report(study, feats, k, weights).select(
+    tuned = holdout_report(study, feats, k, weights, nb).select(
         F.lit("tuned_holdout").alias("stage"), F.lit(k).alias("n_neighbors"), F.lit(weights).alias("weights"),
         "accuracy", "precision", "recall", "auc")
     return base.unionByName(cv.select(*cols)).unionByName(tuned).select(

@@ -8,11 +8,13 @@ rows, as the study does.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabmodel.operators import forest, svm
-from tabmodel.operators.metrics import confusion_counts, holdout_scores
+from tabmodel.operators.metrics import confusion_counts, holdout_scores, roc_points
 from tabmodel.operators.split import stratified_folds
 from tabmodel.operators.stats import ranked
 from tabmodel.plans import jobs, knn_study
@@ -255,27 +257,33 @@ def forest_importance_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- comparison
 
-def _scores(model: str, preds: DataFrame) -> DataFrame:
-    return holdout_scores(preds, LABEL, "prediction", "probability").select(
-        F.lit(model).alias("model"), "accuracy", "precision", "recall", "auc")
+def holdout_probabilities(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Obese, probability and prediction of every test row, from each of the five models compared."""
+    study = Study(spark, folder)
+    feats = study.features()
+    k, weights = knn_study.chosen(jobs.knn_grid_scores(spark, folder), "f1")
+    near = knn_study.shared_neighbours(study, feats, knn_study.BASELINE_K, k)
+    return {
+        "knn_baseline": knn_study.holdout_predictions(study, feats, knn_study.BASELINE_K, "uniform", neighbours=near),
+        "knn_tuned": knn_study.holdout_predictions(study, feats, k, weights, neighbours=near),
+        "svm_baseline": svm_baseline_predictions(spark, folder),
+        "svm_tuned": _svm_tuned(study),
+        "random_forest": random_forest_predictions(spark, folder),
+    }
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores of baseline and tuned KNN, baseline and tuned SVM, and the forest."""
-    study = Study(spark, folder)
-    feats = study.features()
-    k, weights = knn_study.chosen(jobs.knn_grid_scores(spark, folder), "f1")
-    rows = [
-        _scores("knn_baseline", knn_study.holdout_predictions(study, feats, knn_study.BASELINE_K, "uniform")),
-        _scores("knn_tuned", knn_study.holdout_predictions(study, feats, k, weights)),
-        _scores("svm_baseline", svm_baseline_predictions(spark, folder)),
-        _scores("svm_tuned", _svm_tuned(study)),
-        _scores("random_forest", random_forest_predictions(spark, folder)),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    scores = [holdout_scores(found, LABEL, "prediction", "probability").select(
+        F.lit(model).alias("model"), "accuracy", "precision", "recall", "auc")
+        for model, found in holdout_probabilities(spark, folder).items()]
+    return reduce(DataFrame.unionByName, scores)
+
+
+def roc_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC curve of each compared model on the test rows: one point per distinct probability."""
+    rows = [found.select(F.lit(model).alias("model"), LABEL, "probability") for model, found in holdout_probabilities(spark, folder).items()]
+    return roc_points(reduce(DataFrame.unionByName, rows), LABEL, "probability", ["model"])
 
 
 def run_study(spark: SparkSession, folder: str) -> DataFrame:

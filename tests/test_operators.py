@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,7 +126,7 @@ def test_knn_blocks_agree_with_brute_force(spark):
     rows = [(f"r{i:03d}", *map(float, xs[i]), int(i % 3 == 0)) for i in range(300)]
     df = spark.createDataFrame(rows, "key string, a double, b double, c double, label int")
     query, train = df.filter("key < 'r100'"), df.filter("key >= 'r100'")
-    got = knn.nearest_neighbours(query, train, "key", ["a", "b", "c"], "label", 4, block_rows=64)
+    got = knn.nearest_neighbours(query, train, "key", ["a", "b", "c"], "label", 4, cell_rows=16)
     tk = [r[0] for r in rows[100:]]
     for qi in (0, 17, 99):
         d = np.sqrt(((xs[100:] - xs[qi]) ** 2).sum(axis=1))
@@ -144,6 +145,33 @@ def test_knn_folds_never_meet_own_fold(spark):
     assert nb.count() == 90
 
 
+def test_knn_with_copies_groups_and_split_cells_agrees_with_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(knn, "MAX_BLOCK_ROWS", 40)
+    monkeypatch.setattr(knn, "MAX_VISITORS", 50)
+    rng = np.random.default_rng(3)
+    xs = np.concatenate([rng.normal(rng.integers(0, 9, (250, 1)), 0.05, (250, 2)), np.full((150, 2), 2.5)]) * [1.0, 1000.0]
+    rows = [(f"r{i:03d}", *map(float, x), i % 2, i % 3) for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "key string, a double, b double, label int, fold int")
+    got = knn.nearest_neighbours(df, df, "key", ["a", "b"], "label", 5, group="fold", cell_rows=10).collect()
+    mine = {(r.query_key, r["rank"]): (r.neighbour_key, r.distance) for r in got}
+    assert len(got) == len(mine) == 5 * len(rows)
+    for i in range(len(rows)):
+        d = np.sqrt((xs[:, 0] - xs[i, 0]) ** 2 + (xs[:, 1] - xs[i, 1]) ** 2)
+        near = sorted((j for j in range(len(rows)) if j % 3 != i % 3), key=lambda j: (d[j], j))[:5]
+        assert [mine[rows[i][0], r] for r in range(1, 6)] == [(rows[j][0], d[j]) for j in near]
+
+
+def test_knn_compares_far_fewer_pairs_than_the_square(spark):
+    pairs = []
+    for n in (2_000, 32_000):
+        x = np.random.default_rng(1).normal(size=(n, 2))
+        train = spark.createDataFrame(pd.DataFrame({"_tk": np.arange(n).astype(str), "_tg": 0, "_f0": x[:, 0], "_f1": x[:, 1]}))
+        cells = knn._cells(train, ["_f0", "_f1"], n, 5, 32)
+        visited = cells.visited(x[:500], None, 5)
+        pairs.append(n * (visited @ cells.rows.sum(axis=1)).mean())
+    assert pairs[1] < 16 ** 2 / 3 * pairs[0] and pairs[1] < 0.12 * 32_000 ** 2
+
+
 def test_knn_rejects_nulls_and_large_k(spark):
     train = spark.createDataFrame(KNN_TRAIN, "key string, x double, label int")
     with pytest.raises(ValueError):
