@@ -12,15 +12,17 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabmodel.operators import approx_knn, area_names, clean, profile, relational, stats, validate
+from tabmodel.operators import access, approx_knn, area_names, clean, profile, relational, stats, validate
 from tabmodel.plans import knn_study, prepare
 from tabmodel.plans.study import KEY, Study
 from tabmodel.plans.tracts import upsert_tracts
 from tabmodel.session import output_dir, write_table
-from tabmodel.sources import deliveries, tables
+from tabmodel.sources import csv, deliveries, tables
 
 TOP_CORRELATIONS = 10
 TOP_CHART = 5
+# Columns of the survey history in their usual order; later ones follow by name.
+HISTORY_COLUMNS = ("GEO_ID", "NAME", "C01_006E", "C01_006M", "C02_012E", "C03_015E", "C04_020E", "C07_051E", "NOTE")
 
 
 def _folder_tag(folder: str) -> str:
@@ -189,6 +191,28 @@ def source_file_load_log(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.load_log(tables.read_table(spark, folder, tables.SOURCE_FILES))
 
 
+def prepare_from_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling table built from delivered files: tract workbooks, survey and health CSV exports."""
+    tracts, survey, health = deliveries.read_deliveries(tables.read_table(spark, folder, tables.SOURCE_FILES))
+    prepared = prepare.prepare_modelling_table(prepare.area_rollup(tracts), survey, health)
+    return write_table(prepared, _out(spark, folder, "delivered_modelling_table"))
+
+
+def survey_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey files of all years as one typed table; a column that a year's file lacks is null there."""
+    releases = tables.read_table(spark, folder, tables.SURVEY_RELEASES)
+    cells = clean.drop_descriptive_rows(csv.parse_csv_files(releases, "release_id"))
+    typed = csv.type_text_table(cells).join(releases.select("release_id", "year"), "release_id")
+    known = [c for c in HISTORY_COLUMNS if c in typed.columns]
+    others = sorted(set(typed.columns) - {*known, "release_id", "year"})
+    return write_table(typed.select("year", *[clean.qcol(c) for c in (*known, *others)]), _out(spark, folder, "survey_history"))
+
+
+def residents_without_food_access(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people live in low-income tracts with low access to food, by county, by area and overall."""
+    return access.residents_by_level(upsert_tract_revisions(spark, folder))
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling rows per label value and each class's share."""
     rows = Study(spark, folder).modelling_rows()

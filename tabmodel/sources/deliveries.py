@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabmodel.plans.prepare import TRACT_AREA, TRACT_MEANS, TRACT_SUMS
 from tabmodel.session import ship_package
 from tabmodel.sources import xlsx
+from tabmodel.sources.csv import parse_csv_files, type_text_table
 
 WORKBOOK = "tracts"
 # Columns that a delivered tract workbook must have, in any order.
@@ -26,6 +29,7 @@ LOG_SCHEMA = "file_id bigint, file_name string, kind string, loaded boolean, n_r
 
 def _csv_size(content: bytes) -> tuple[int, int]:
     """(data rows, header columns); a line break inside quotes starts no row."""
+    csv.field_size_limit(sys.maxsize)
     lines = csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""))
     header = next(lines, [])
     return sum(1 for cells in lines if cells), len(header)
@@ -41,6 +45,15 @@ def _size(kind: str, content: bytes) -> tuple[bool, int, int | None]:
         return False, 0, None
 
 
+def read_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Tracts, survey (as text) and health outcomes from the delivered files; faulty workbooks are left out whole."""
+    books = files.filter(F.col("kind") == WORKBOOK).select(F.col("file_id").cast("string").alias("path"), "content")
+    decoded = xlsx.decode_workbooks(books, WORKBOOK_SCHEMA)
+    tracts = xlsx.type_cells(decoded.filter(F.col(xlsx.ERROR).isNull()), WORKBOOK_SCHEMA)
+    survey, health = (parse_csv_files(files.filter(F.col("kind") == kind), "file_id").drop("file_id") for kind in ("survey", "health"))
+    return tracts, survey, type_text_table(health)
+
+
 def load_log(files: DataFrame) -> DataFrame:
     """file_id, file_name, kind, loaded, n_rows, n_columns of every delivered file."""
     ship_package(files.sparkSession)

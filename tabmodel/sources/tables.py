@@ -11,6 +11,7 @@ SURVEY = "area_survey"
 HEALTH = "health_outcomes"
 SURVEY_COLUMNS = "survey_columns"
 SOURCE_FILES = "source_files"
+SURVEY_RELEASES = "survey_releases"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -181,6 +181,24 @@ def test_knn_rejects_nulls_and_large_k(spark):
         knn.nearest_neighbours(bad, train, "key", ["x"], "label", 2).collect()
 
 
+def test_roc_points_hold_the_area(spark):
+    rng = np.random.default_rng(4)
+    rows = [(g, int(y), float(p)) for g in "ab" for y, p in zip(rng.integers(0, 2, 400), rng.integers(0, 30, 400) / 30, strict=True)] + [("c", 1, 0.5)]
+    df = spark.createDataFrame(rows, "model string, label int, probability double")
+    auc = {r.model: r.auc for r in metrics.roc_auc(df, by=["model"]).collect()}
+    points = metrics.roc_points(df, by=["model"]).collect()
+    for model in "abc":
+        curve = sorted((r for r in points if r.model == model), key=lambda r: -r.threshold)
+        mine = [(y, p) for g, y, p in rows if g == model]
+        assert [(r.tp, r.fp) for r in curve] == [tuple(sum(y == c and p >= r.threshold for y, p in mine) for c in (1, 0)) for r in curve]
+        assert len(curve) == len({p for _, p in mine})
+        if auc[model] is None:
+            assert curve[0].fpr is None and curve[0].tpr == 1
+        else:
+            x, y = ([0, *(getattr(r, c) for r in curve)] for c in ("fpr", "tpr"))
+            assert np.trapezoid(y, x) == pytest.approx(auc[model])
+
+
 def test_gamma_rules(spark):
     df = spark.createDataFrame([(0.0, 10.0), (2.0, 20.0)], "a double, b double")
     v = svm.gamma_values(df, ["a", "b"])

@@ -36,6 +36,7 @@ CASES = {
     "knn_baseline_metrics": jobs.knn_baseline_metrics,
     "svm_gamma_values": models.svm_gamma_values,
     "area_name_crosswalk": jobs.area_name_crosswalk,
+    "residents_without_food_access": jobs.residents_without_food_access,
 }
 
 
@@ -51,7 +52,7 @@ SCHEMA_FREE = (
     "descriptive_rows_removed", "survey_without_marker_columns", "tracts_without_county",
     "obesity_label", "area_rollup", "area_rollup_named", "current_tracts",
     "current_area_rollup", "quarantined_tracts", "unmatched_area_names", "merged_sources",
-    "area_name_crosswalk",
+    "area_name_crosswalk", "residents_without_food_access",
 )
 
 
