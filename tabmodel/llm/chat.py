@@ -71,7 +71,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     """The segments of every conversation: ``conv_id``, ``segment`` (from 0), ``text``, ``loss``, ``in_order``.
 
     ``in_order`` turns false with the first turn whose role may not follow the last one.
-    Segments stand in order within a conversation's partition.
+    Segments stand in order within a conversation's partition.  Turns without a
+    ``conv_id`` belong to no conversation and are left out.
     """
     template = template or ChatTemplate()
     ship_package(turns.sparkSession)

@@ -17,6 +17,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities less 1 at each row's target, and the log probability of the target."""
+    p = states @ weights.T
+    p += bias
+    # States lie within -1 and 1, which bounds the logits; only far larger weights could overflow.
+    if np.abs(weights).sum(axis=1).max() + np.abs(bias).max() > 80:
+        p -= p.max(axis=1, keepdims=True)
+    rows = np.arange(len(p))
+    found = p[rows, targets]
+    np.exp(p, out=p)
+    total = p @ np.ones(p.shape[1], dtype=p.dtype)
+    p *= (1 / total)[:, None]
+    p[rows, targets] -= 1
+    return p, found - np.log(total)
+
+
 class RecurrentModel:
     """Predicts the next of ``classes`` x ``size`` tokens, numbered class by class.
 
@@ -64,37 +80,31 @@ class RecurrentModel:
     def _predict(self, states: np.ndarray, targets: np.ndarray, learn: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each target; with ``learn``, also gradients of its negative."""
         w = self.weights
+        # Sorted by class, so that each class finds its targets side by side.
+        order = np.argsort((targets // self.size).astype(np.uint16), kind="stable")
+        states, targets = states[order], targets[order]
         classes, words = targets // self.size, targets % self.size
-        rows = np.arange(len(targets))
-        logits = states @ w["class"].T + w["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        p = np.exp(logits)
-        total = p.sum(axis=1, keepdims=True)
-        out = logits[rows, classes] - np.log(total[:, 0])
+        p, sorted_out = _softmax(states, w["class"], w["class_bias"], classes)
         slope = None
         if learn is not None:
-            p /= total
-            p[rows, classes] -= 1
             learn["class"], learn["class_bias"] = p.T @ states, p.sum(axis=0)
             learn["word"], learn["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
             slope = p @ w["class"]
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.classes + 1)).tolist()
+        bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
         for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             if a == b:
                 continue
-            at = order[a:b]
-            h, mine, first = states[at], words[at], np.arange(b - a)
-            logits = h @ w["word"][c].T + w["word_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            p = np.exp(logits)
-            total = p.sum(axis=1, keepdims=True)
-            out[at] += logits[first, mine] - np.log(total[:, 0])
+            p, found = _softmax(states[a:b], w["word"][c], w["word_bias"][c], words[a:b])
+            sorted_out[a:b] += found
             if learn is not None:
-                p /= total
-                p[first, mine] -= 1
-                learn["word"][c], learn["word_bias"][c] = p.T @ h, p.sum(axis=0)
-                slope[at] += p @ w["word"][c]
+                learn["word"][c], learn["word_bias"][c] = p.T @ states[a:b], p.sum(axis=0)
+                slope[a:b] += p @ w["word"][c]
+        out = np.empty_like(sorted_out)
+        out[order] = sorted_out
+        if slope is not None:
+            unsorted = np.empty_like(slope)
+            unsorted[order] = slope
+            slope = unsorted
         return out, slope
 
     def train(self, tokens: np.ndarray, end: int) -> None:
@@ -119,26 +129,34 @@ class RecurrentModel:
             slope = self._predict(np.concatenate(states), targets.ravel(), learn)[1].reshape(len(inputs), lanes, self.hidden)
             self._backward(inputs, kept, slope, end, learn)
             for k, g in learn.items():
-                g = g / np.float32(lanes)
+                g *= np.float32(1 / lanes)
                 self.scale[k] += g * g
-                self.weights[k] -= np.float32(RATE) * g / np.sqrt(self.scale[k])
+                g /= np.sqrt(self.scale[k])
+                g *= np.float32(RATE)
+                self.weights[k] -= g
 
     def _backward(self, inputs: np.ndarray, kept: list[tuple[np.ndarray, ...]], slope: np.ndarray, end: int, learn: dict[str, np.ndarray]) -> None:
-        state, carried, at_inputs = self.weights["state"], np.zeros_like(slope[0]), []
-        learn["state"] = np.zeros_like(state)
-        for x, (h, z, r, gn, n), s in zip(inputs[::-1], kept[::-1], slope[::-1], strict=True):
-            d = carried + s
-            dn = d * (1 - z) * (1 - n * n)
-            dz, dr = d * (h - n) * z * (1 - z), dn * gn * r * (1 - r)
-            through = np.concatenate((dz, dr, dn * r), axis=1)
-            at_inputs.append(np.concatenate((dz, dr, dn), axis=1))
-            learn["state"] += h.T @ through
-            carried = (d * z + through @ state.T) * (x != end)[:, None].astype(np.float32)
-        tokens, grads = inputs[::-1].ravel(), np.concatenate(at_inputs)
+        state, carried, width = self.weights["state"], np.zeros_like(slope[0]), self.hidden
+        at_inputs = np.empty((len(inputs), slope.shape[1], 3 * width), dtype=np.float32)
+        at_states = np.empty_like(at_inputs)
+        for i in range(len(inputs) - 1, -1, -1):
+            h, z, r, gn, n = kept[i]
+            d = carried + slope[i]
+            gates, through = at_inputs[i], at_states[i]
+            dn = gates[:, 2 * width :]
+            np.multiply(d * (1 - z), 1 - n * n, out=dn)
+            np.multiply(d * (h - n), z * (1 - z), out=gates[:, :width])
+            np.multiply(dn * gn, r * (1 - r), out=gates[:, width : 2 * width])
+            through[:, : 2 * width] = gates[:, : 2 * width]
+            np.multiply(dn, r, out=through[:, 2 * width :])
+            carried = (d * z + through @ state.T) * (inputs[i] != end)[:, None].astype(np.float32)
+        learn["state"] = np.concatenate([h for h, *_ in kept]).T @ at_states.reshape(-1, 3 * width)
+        tokens = inputs.ravel()
         order = np.argsort(tokens, kind="stable")
         opens = np.flatnonzero(np.diff(tokens[order], prepend=-1))
+        by_token = np.ascontiguousarray(at_inputs.reshape(-1, 3 * width)[order].T)
         learn["input"] = np.zeros_like(self.weights["input"])
-        learn["input"][tokens[order[opens]]] = np.add.reduceat(grads[order], opens)
+        learn["input"][tokens[order[opens]]] = np.add.reduceat(by_token, opens, axis=1).T
 
     def score(self, texts: Sequence[np.ndarray], end: int) -> np.ndarray:
         """Log10 probability of each text, every one a run of tokens that closes with ``end``.

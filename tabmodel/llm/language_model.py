@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmodel.llm.gru import RecurrentModel
-from tabmodel.llm.words import WordHasher, encoded, slices_by_bytes
+from tabmodel.llm.words import SLICE_BYTES, WordHasher, encoded, slices_by_bytes, small_batches
 from tabmodel.session import scratch_dir, ship_package, write_table
 
 HEAD_WORDS = 1 << 19
@@ -44,7 +44,7 @@ ROUNDS = 8
 SLICES = 16
 
 
-def _word_hashes(batch: pa.RecordBatch, hasher: WordHasher, limit: int = 4_000_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _word_hashes(batch: pa.RecordBatch, hasher: WordHasher, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     texts = [t.lower() for t in encoded(batch["text"].to_pylist())]
     for a, b in slices_by_bytes(texts, limit):
         hashes, offsets = hasher(texts[a:b])
@@ -57,8 +57,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            for _, _, hashes, _ in _word_hashes(batch, hasher, 8_000_000):
+        for batch in small_batches(batches, limit=4 * SLICE_BYTES):
+            for _, _, hashes, _ in _word_hashes(batch, hasher, 4 * SLICE_BYTES):
                 words, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], names=["word", "n"])
 
@@ -122,7 +122,7 @@ def training_shards(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             for a, b, hashes, offsets in _word_hashes(batch, hasher):
                 tokens = np.concatenate(_token_runs(hashes, offsets, known.value)).astype(np.int16)
                 bounds = (offsets + np.arange(len(offsets))).astype(np.int32)
@@ -246,20 +246,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored = rows.mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, n_other long, head_base double, other_base double, rare array<long>, network double"
     )
-    scored = write_table(scored, scratch_dir(spark, "scored"))
+    # Numbered once and written, so that rows with one id keep their rare words apart.
+    scored = write_table(scored.withColumn("row", F.monotonically_increasing_id()), scratch_dir(spark, "scored"))
 
     # Rare words meet their counts, and each document gets the sum over its own.
     n = F.coalesce("n", F.lit(0))
     share = F.log10((n + SMOOTHING) / (vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)))
     rare = (
-        scored.select(F.col("doc_id").alias("of"), F.explode("rare").alias("word")).join(counts, "word", "left")
+        scored.select(F.col("row").alias("of"), F.explode("rare").alias("word")).join(counts, "word", "left")
         .groupBy("of").agg(F.sum(share).alias("rare_base"), F.count("n").alias("rare_known"))
     )
     inside = vocabulary.tokens != OTHER
     shares = 10.0 ** vocabulary.log_share(vocabulary.counts[inside])
     outside = float(np.log10(max(1e-300, 1.0 - shares.sum() - 10.0 ** vocabulary.log_share(vocabulary.n_ends))))
     rare_base = F.coalesce("rare_base", F.lit(0.0))
-    return scored.join(rare, F.col("doc_id") == F.col("of"), "left").select(
+    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
         "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out"), "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("head_base") + rare_base).alias("base_score"),

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabmodel.llm.components import connected_components, least_linked
-from tabmodel.llm.words import WordHasher, encoded, mix64, phrase_hashes, slices_by_bytes
+from tabmodel.llm.words import WordHasher, encoded, mix64, phrase_hashes, slices_by_bytes, small_batches
 from tabmodel.session import scratch_dir, ship_package, write_table
 
 PHRASE = 5
@@ -127,7 +127,7 @@ def document_signatures(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         band_salt = mix64(np.arange(1, BANDS + 1, dtype=np.uint64))
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, texts = batch["doc_id"], [t.lower() for t in encoded(batch["text"].to_pylist())]
             for a, b in slices_by_bytes(texts):
                 words, offsets = hasher(texts[a:b])
@@ -265,11 +265,11 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFram
     """
     found = write_table(near_duplicates(docs, threshold), scratch_dir(docs.sparkSession, "duplicates"))
     dropped = write_table(found.filter("not kept").select("doc_id"), scratch_dir(docs.sparkSession, "dropped"))
-    left = docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("repeated_id"))
+    left = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    repeated = found.filter("kept").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     repeated = write_table(repeated, scratch_dir(docs.sparkSession, "repeated-rows"))
     if repeated.isEmpty():
         return left
     # Only texts of repeated rows are shuffled.
-    same = F.col("doc_id") == F.col("repeated_id")
+    same = left["doc_id"] == repeated["doc_id"]
     return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

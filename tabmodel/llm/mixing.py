@@ -39,7 +39,7 @@ def _group(source: Column) -> Column:
 def document_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``doc`` (the whole row), its ``size`` in words, its source and its random key."""
     return docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("doc"),
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
         _group(docs["source"]).alias("mix_source"),
         word_count(docs["text"]).alias("size"),
         F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("mix_key"),

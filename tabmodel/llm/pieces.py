@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.llm.words import mix64
+from tabmodel.llm.words import SLICE_BYTES, mix64, small_batches
 from tabmodel.session import ship_package
 
 REMEMBERED_WORDS = 300_000
@@ -218,7 +218,7 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: floa
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(model_file)
         encoder = PieceEncoder(model, dropout)
-        for batch in batches:
+        for batch in small_batches(batches, limit=4 * SLICE_BYTES):
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 texts = part["text"].to_pylist()

@@ -86,7 +86,7 @@ def quality_ledger(docs: DataFrame, keep_rows: bool = False) -> DataFrame:
 
     With ``keep_rows`` the whole input row comes along as the struct ``doc``.
     """
-    row = [F.struct(*[docs[c] for c in docs.columns]).alias("doc")] if keep_rows else []
+    row = [F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")] if keep_rows else []
     measured = docs.select(docs["doc_id"].alias("doc_id"), *row, _measure(F.coalesce(docs["text"], F.lit(""))).alias("m"))
     carried = ["doc"] if keep_rows else []
     ledger = measured.select(

@@ -10,6 +10,7 @@ windows are the repeated passages.  Each batch of documents compiles its
 passages into an Aho-Corasick automaton over words and streams its texts through
 it; what the automaton finds, word by word, is what is removed.
 
+Repeated rows count as copies of each other, rows without an id as any others.
 Nothing is removed from null texts and texts shorter than a window.  Blanks
 between the words that stay are left as they are.
 """
@@ -22,11 +23,11 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabmodel.llm.words import WORD, WordHasher, encoded, phrase_hashes, slices_by_bytes
+from tabmodel.llm.words import WORD, WordHasher, encoded, phrase_hashes, small_batches
 from tabmodel.session import scratch_dir, ship_package, write_table
 
 WINDOW = 35
@@ -51,28 +52,31 @@ def _elected(words: np.ndarray, window: int) -> np.ndarray:
 
 def _batches_of_words(batch: pa.RecordBatch, hasher: WordHasher, window: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and word hashes of each text that is long enough for a window."""
-    texts = encoded(batch["text"].to_pylist())
-    for a, b in slices_by_bytes(texts):
-        words, offsets = hasher(texts[a:b])
-        for i in np.flatnonzero(np.diff(offsets) >= window).tolist():
-            yield a + i, words[offsets[i] : offsets[i + 1]]
+    words, offsets = hasher(encoded(batch["text"].to_pylist()))
+    for i in np.flatnonzero(np.diff(offsets) >= window).tolist():
+        yield i, words[offsets[i] : offsets[i + 1]]
 
 
 def _ragged(rows: list[int], parts: list[np.ndarray], batch: pa.RecordBatch, names: list[str], more: list[pa.Array] | None = None) -> pa.RecordBatch:
     sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
     bounds = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
     values = np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
-    columns = [batch["doc_id"].take(pa.array(rows, type=pa.int64())), pa.ListArray.from_arrays(bounds, pa.array(values.view(np.int64)))]
+    columns = [batch["key"].take(pa.array(rows, type=pa.int64())), pa.ListArray.from_arrays(bounds, pa.array(values.view(np.int64)))]
     return pa.RecordBatch.from_arrays(columns + [pa.ListArray.from_arrays(bounds, x) for x in more or []], names=names)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A number for each row's id and text, so that rows without an id and texts that share one are told apart."""
+    return F.xxhash64(docs["doc_id"], docs["text"]).alias("key")
+
+
 def elected_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``phrases``: the hash of each occurrence of an elected phrase."""
+    """``key`` and ``phrases``: the hash of each occurrence of an elected phrase."""
     ship_package(docs.sparkSession)
 
     def elect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, parts = [], []
             for row, words in _batches_of_words(batch, hasher, window):
                 phrases = phrase_hashes(words, PHRASE)
@@ -81,23 +85,23 @@ def elected_phrases(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 padded = np.concatenate((np.zeros(window - PHRASE, np.uint64), least, np.zeros(window - PHRASE, np.uint64)))
                 rows.append(row)
                 parts.append(phrases[_sliding(padded, window - PHRASE + 1, np.maximum) == phrases])
-            yield _ragged(rows, parts, batch, ["doc_id", "phrases"])
+            yield _ragged(rows, parts, batch, ["key", "phrases"])
 
-    return docs.select("doc_id", "text").mapInArrow(elect, "doc_id long, phrases array<long>")
+    return docs.select(row_key(docs), "text").mapInArrow(elect, "key long, phrases array<long>")
 
 
 def recurring_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``starts``: the positions of windows that occur at least twice in the corpus."""
+    """``key`` and ``starts``: the positions of windows that occur at least twice in the corpus."""
     spark = docs.sparkSession
 
     phrases = write_table(elected_phrases(docs, window), scratch_dir(spark, "phrases"))
-    single = phrases.select("doc_id", F.explode("phrases").alias("phrase"))
+    single = phrases.select("key", F.explode("phrases").alias("phrase"))
     recurring = single.groupBy("phrase").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("phrase")
-    hints = single.distinct().join(recurring, "phrase").groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases"))
+    hints = single.distinct().join(recurring, "phrase").groupBy("key").agg(F.collect_list("phrase").alias("phrases"))
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in small_batches(batches):
             hinted = batch["phrases"]
             rows, parts, starts = [], [], [np.empty(0, dtype=np.int32)]
             for row, words in _batches_of_words(batch, hasher, window):
@@ -106,14 +110,14 @@ def recurring_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 rows.append(row)
                 parts.append(phrase_hashes(words, window)[at])
                 starts.append(at.astype(np.int32))
-            yield _ragged(rows, parts, batch, ["doc_id", "windows", "starts"], [pa.array(np.concatenate(starts))])
+            yield _ragged(rows, parts, batch, ["key", "windows", "starts"], [pa.array(np.concatenate(starts))])
 
-    hinted = docs.select("doc_id", "text").join(hints, "doc_id")
-    windows = hinted.mapInArrow(windows_of, "doc_id long, windows array<long>, starts array<int>")
+    hinted = docs.select(row_key(docs), "text").join(hints, "key")
+    windows = hinted.mapInArrow(windows_of, "key long, windows array<long>, starts array<int>")
     windows = write_table(windows, scratch_dir(spark, "windows"))
     counted = windows.select(F.explode("windows").alias("window")).groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    placed = windows.select("doc_id", F.explode(F.arrays_zip("windows", "starts")).alias("w")).select("doc_id", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
-    return placed.join(counted.select("window"), "window").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    placed = windows.select("key", F.explode(F.arrays_zip("windows", "starts")).alias("w")).select("key", F.col("w.windows").alias("window"), F.col("w.starts").alias("start"))
+    return placed.join(counted.select("window"), "window").groupBy("key").agg(F.collect_list("start").alias("starts"))
 
 
 def _located(texts: list[list[bytes]], starts: list[np.ndarray], window: int) -> list[np.ndarray]:
@@ -154,26 +158,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     text_at = docs.columns.index("text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, lambda batch: batch["doc"].field(text_at)):
             rows = batch["doc"]
             fields = rows.flatten()
             texts = fields[text_at].to_pylist()
             n_words, n_removed = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
-            data = encoded(texts)
-            for a, b in slices_by_bytes(data):
-                words = [t.split() for t in data[a:b]]
-                n_words[a:b] = list(map(len, words))
-                hit = [i for i in range(a, b) if batch["starts"][i].is_valid]
-                starts = [np.sort(np.asarray(batch["starts"][i].values)) for i in hit]
-                for i, covered in zip(hit, _located([words[i - a] for i in hit], starts, window) if hit else [], strict=True):
-                    n_removed[i] = covered.sum()
-                    texts[i] = _without(texts[i], covered)
+            words = [t.split() for t in encoded(texts)]
+            n_words[:] = list(map(len, words))
+            hit = [i for i in range(len(texts)) if batch["starts"][i].is_valid]
+            starts = [np.unique(np.asarray(batch["starts"][i].values)) for i in hit]
+            for i, covered in zip(hit, _located([words[i] for i in hit], starts, window) if hit else [], strict=True):
+                n_removed[i] = covered.sum()
+                texts[i] = _without(texts[i], covered)
             fields[text_at] = pa.array(texts, type=fields[text_at].type)
             cleaned = pa.StructArray.from_arrays(fields, fields=list(rows.type))
             yield pa.RecordBatch.from_arrays([cleaned, pa.array(n_words), pa.array(n_removed)], names=["doc", "n_words", "n_removed"])
 
-    starts = recurring_windows(docs, window).withColumnRenamed("doc_id", "starts_of")
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("key"))
+    starts = recurring_windows(docs, window).withColumnRenamed("key", "starts_of")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), row_key(docs))
     joined = rows.join(starts, F.col("key") == F.col("starts_of"), "left").select("doc", "starts")
     schema = T.StructType([
         T.StructField("doc", joined.schema["doc"].dataType), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),

@@ -60,7 +60,8 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        # A text that spells out a control token gets that token's id, which no chain of chunks would give.
+        self._control = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -90,6 +91,8 @@ class ChunkEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed integers."""
+        if any(control in text for control in self._control):
+            return self._whole(text)
         words = text.split()
         blanks = text.count(" ") + text.count("\n")
         if not words or blanks != len(words) - 1 or sum(map(len, words)) + blanks != len(text):
@@ -106,7 +109,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder
     """Encode ``text`` and write the shards into ``folder``.
 
     Returns the table of places: ``doc_id``, ``copy`` (0 for a key's first
-    document), ``shard``, ``file``, ``position`` (first id within the shard),
+    document; documents without an id have id 0 and count down from -1), ``shard``, ``file``, ``position`` (first id within the shard),
     ``n_tokens`` and ``width`` (bytes an id takes).
     """
     spark = docs.sparkSession
@@ -118,7 +121,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder
         task = TaskContext.get()
         name = f"{folder}/ids-{task.partitionId():05d}-{task.taskAttemptId()}.bin"
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
-        width, position, last, copy = encoder.dtype.itemsize, 0, object(), 0
+        width, position, last, copy = encoder.dtype.itemsize, 0, None, 0
         system, inner = file_system(name)
         with system.open_output_stream(inner) as out:
             for batch in batches:
@@ -129,27 +132,25 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, end_id: int, folder
                     lengths.append(len(ids) // width)
                     out.write(ids)
                 copies = []
-                for key in batch["doc_id"].astype("Int64").tolist():
-                    same = key is last or (key is not pd.NA and last is not pd.NA and key == last)
-                    copy = copy + 1 if same else 0
+                for key in zip(batch["named"], batch["doc_id"]):
+                    copy = copy + 1 if key == last else 0
                     last = key
-                    copies.append(copy)
+                    copies.append(copy if key[0] else -1 - copy)
                 ends = position + np.cumsum(lengths)
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].astype("Int64"), "copy": copies, "shard": task.partitionId(), "file": name,
+                    "doc_id": batch["doc_id"], "copy": copies, "shard": task.partitionId(), "file": name,
                     "position": ends - lengths, "n_tokens": lengths, "width": width,
                 })
                 position = int(ends[-1]) if len(ends) else position
 
-    ordered = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = docs.select(docs["doc_id"].isNotNull().alias("named"), F.coalesce(docs["doc_id"].cast("long"), F.lit(0)).alias("doc_id"), docs["text"])
+    ordered = rows.repartitionByRange("named", "doc_id").sortWithinPartitions("named", "doc_id")
     places = ordered.mapInPandas(write, "doc_id long, copy long, shard int, file string, position long, n_tokens long, width int")
     return write_table(places, f"{folder}/places")
 
 
 def _key_hash(keys: pd.Series, copies: pd.Series) -> np.ndarray:
-    values = keys.astype("Int64")
-    plain = values.fillna(0).to_numpy(dtype=np.int64).view(np.uint64)
-    number = copies.to_numpy(dtype=np.int64).view(np.uint64) + (values.isna().to_numpy().astype(np.uint64) << np.uint64(63))
+    plain, number = (x.to_numpy(dtype=np.int64).view(np.uint64) for x in (keys, copies))
     return mix64(plain ^ mix64(number))
 
 
@@ -256,11 +257,11 @@ def find_documents(keys: DataFrame, folder: str, n_files: int) -> DataFrame:
                 known = (slots >= 0) & (index["fingerprint"][slots] == prints)
                 found = {f: index[f][slots[known]] for f in _FIELDS}
                 found["file"] = index["names"][index["name"][slots[known]]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64")[known].array} | found)
+                yield part.loc[known, ["doc_id", "copy"]].reset_index(drop=True).assign(**found)
 
     routed = keys.select(F.col("doc_id").cast("long").alias("doc_id"), "copy").withColumn("index_file", _index_file(n_files))
     routed = routed.repartition("index_file").sortWithinPartitions("index_file")
-    return routed.mapInPandas(find, "doc_id long, shard int, position long, n_tokens long, width int, start long, file string")
+    return routed.mapInPandas(find, "doc_id long, copy long, shard int, position long, n_tokens long, width int, start long, file string")
 
 
 def read_checksums(found: DataFrame) -> DataFrame:
@@ -280,10 +281,11 @@ def read_checksums(found: DataFrame) -> DataFrame:
                     name, source = file, system.open_input_file(inner)
                 ids = np.frombuffer(source.read_at(n * width, position * width), dtype=f"<u{width}")
                 sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-            yield batch[["doc_id", "start", "n_tokens"]].assign(ids_crc32=np.array(sums, dtype=np.int64))
+            yield batch[["doc_id", "copy", "start", "n_tokens"]].assign(ids_crc32=np.array(sums, dtype=np.int64))
 
     spread = found.repartition("shard", F.floor(F.col("position") / (1 << 22))).sortWithinPartitions("shard", "position")
-    return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    sums = spread.mapInPandas(read, "doc_id long, copy long, start long, n_tokens long, ids_crc32 long")
+    return sums.withColumn("doc_id", F.when(F.col("copy") >= 0, F.col("doc_id"))).drop("copy")
 
 
 def token_checksums(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -292,5 +294,7 @@ def token_checksums(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFr
     places = write_token_shards(docs, tokenizer_file, end_id, folder)
     n_files = build_key_index(places, folder)
     counts = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    keys = counts.select("doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("copy"))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
+    keys = counts.select("doc_id", copies.alias("copy")).select(
+        F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.when(F.col("doc_id").isNull(), -1 - F.col("copy")).otherwise(F.col("copy")).alias("copy"))
     return read_checksums(find_documents(keys, folder, n_files))

@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+# Bytes of text that a task turns into arrays at a time; the arrays take some twenty times as much.
+SLICE_BYTES = 1_000_000
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -98,7 +103,7 @@ def encoded(texts: Iterable[str | None]) -> list[bytes]:
     return [(t or "").encode() for t in texts]
 
 
-def slices_by_bytes(texts: list[bytes], limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices_by_bytes(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold about ``limit`` bytes together; a longer text stands alone."""
     start = size = 0
     for i, t in enumerate(texts):
@@ -108,3 +113,17 @@ def slices_by_bytes(texts: list[bytes], limit: int = 4_000_000) -> Iterator[tupl
         size += len(t) + 1
     if start < len(texts):
         yield start, len(texts)
+
+
+def small_batches(
+    batches: Iterable[pa.RecordBatch], text: Callable[[pa.RecordBatch], pa.Array] = lambda batch: batch["text"], limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches where their texts hold about ``limit`` bytes together; a longer text stands alone."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(text(batch)), 0), dtype=np.int64) + 1)
+        start = 0
+        while start < len(ends):
+            stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, side="right"))
+            stop = max(stop, start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop

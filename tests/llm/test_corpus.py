@@ -259,6 +259,76 @@ def test_network_reads_every_training_document(docs, monkeypatch):
     assert n_read == words.n_tokens and weights != language_model._network(words).packed()
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark, rows):
+    """Made-up rows with null and repeated ids, large ids, control strings, a very long text and clashing column names."""
+    long = " ".join(f"w{i % 977}x{i // 977}" for i in range(60_000))
+    passage = rows[5][1]
+    table = [(None, passage), (None, f"other {passage}"), (1 << 60, long), ((1 << 60) + 1, "a<|endoftext|>b c"), ((1 << 60) + 2, "x y"), (7, "one two"), (7, f"{passage} tail"), (7, "one two"), (8, None)]
+    return spark.createDataFrame([(*r, "s", "clash", 1) for r in table], "doc_id long, text string, source string, `a.b` string, dropped_id int").repartition(2)
+
+
+def test_shards_of_odd_rows(odd_docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    expected = []
+    for r in odd_docs.collect():
+        ids = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]
+        expected.append((r.doc_id, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    found = token_shards.token_checksums(odd_docs, path, 2).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter(expected)
+    assert sorted(r.start for r in found)[0] == 0 and len({r.start for r in found}) == len(found)
+
+
+def test_passages_of_odd_rows_match_window_counts(odd_docs):
+    texts = [(r.doc_id, r.text) for r in odd_docs.collect()]
+    seen = Counter(tuple(w[j : j + 35]) for w in (WORD.findall(t or "") for _, t in texts) for j in range(len(w) - 34))
+    expected = Counter()
+    for i, t in texts:
+        w = WORD.findall(t or "")
+        gone = {k for j in range(len(w) - 34) if seen[tuple(w[j : j + 35])] > 1 for k in range(j, j + 35)}
+        expected[i, len(w), len(gone), tuple(x for k, x in enumerate(w) if k not in gone)] += 1
+    found = repeated_phrases.remove_repeated_passages(odd_docs).collect()
+    assert Counter((r.doc.doc_id, r.n_words, r.n_removed, tuple(WORD.findall(r.doc.text or ""))) for r in found) == expected
+
+
+def test_stages_keep_odd_columns(odd_docs):
+    for stage in (quality.accepted_documents, minhash.without_near_duplicates, mixing.mixed_documents):
+        assert stage(odd_docs).columns == odd_docs.columns and stage(odd_docs).count() >= 0
+
+
+def test_repeated_rows_score_alike(spark, docs):
+    rare = "never seen words like qqq zzz"
+    more = spark.createDataFrame([(1000, rare), (1000, rare), (None, rare), (1001, rare)], "doc_id long, text string")
+    scores = language_model.score_documents(docs.select("doc_id", "text").unionByName(more)).filter("doc_id >= 1000 OR doc_id IS NULL").collect()
+    assert len(scores) == 4 and len({(r.n_known, round(r.base_score, 9), round(r.score, 6)) for r in scores}) == 1
+
+
+def test_gradients_match_small_changes():
+    from tabmodel.llm.gru import RecurrentModel
+
+    rng = np.random.default_rng(1)
+    model = RecurrentModel(3, 3, 4, np.arange(1.0, 10))
+    for w in model.weights.values():
+        w += rng.standard_normal(w.shape).astype(np.float32) * 0.3
+    states, targets = rng.uniform(-1, 1, (20, 4)).astype(np.float32), rng.integers(0, 9, 20)
+    learn: dict = {}
+    out, slope = model._predict(states, targets, learn)
+    for name, at in (("class", (1, 2)), ("word", (2, 1, 3)), ("word_bias", (0, 1))):
+        before = model.weights[name][at]
+        sums = []
+        for step in (0.01, -0.01):
+            model.weights[name][at] = before + step
+            sums.append(-model._predict(states, targets)[0].sum(dtype=np.float64))
+        model.weights[name][at] = before
+        assert (sums[0] - sums[1]) / 0.02 == pytest.approx(learn[name][at], abs=0.02)
+    moved = states.copy()
+    moved[3, 1] += 0.01
+    assert -(model._predict(moved, targets)[0] - out).sum() / 0.01 == pytest.approx(slope[3, 1], abs=0.05)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     path = os.environ["TOKENIZER_DIR"]
