@@ -28,7 +28,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def unrepeated_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the passages that recur in the corpus."""
     cleaned = repeated_phrases.remove_repeated_passages(docs).select("doc.*")
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
