@@ -5,10 +5,10 @@ whose word sequence also starts anywhere else, in the same text or another, goes
 
 Windows are too many to shuffle all of them, so short phrases stand in first:
 each window elects its phrase with the least hash, and two equal windows elect
-the same one.  Only windows whose phrase recurs are counted.  Runs of recurring
-windows are the repeated passages.  Each batch of documents compiles its
-passages into an Aho-Corasick automaton over words and streams its texts through
-it; what the automaton finds, word by word, is what is removed.
+the same one.  Only windows whose phrase recurs are counted.  Their 64-bit hashes
+decide which windows recur.  Runs of recurring windows are the repeated passages.
+Each batch of documents compiles its passages into an Aho-Corasick automaton over
+words, which marks every word that lies in one of them.
 
 Repeated rows count as copies of each other, rows without an id as any others.
 Nothing is removed from null texts and texts shorter than a window.  Blanks

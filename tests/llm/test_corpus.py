@@ -220,6 +220,40 @@ def test_licenses_in_their_standard_wording(spark):
     assert [r.licenses for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == [found for _, found in texts]
 
 
+def test_licences_in_tags_and_short_notices(spark):
+    gnu = (
+        "# This {0} is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {1}General Public License\n"
+        "# as published by the Free Software Foundation; {2}.\n"
+    )
+    texts = {
+        "/* SPDX-License-Identifier: MIT */\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\n": ["GPL-2.0-or-later"],
+        "This software is licensed under the MIT license.": ["MIT"],
+        "Distributed under the MIT License.": ["MIT"],
+        "This project is released under the Apache License 2.0.": ["Apache-2.0"],
+        gnu.format("program", "", "either version 2\n# of the License, or (at your option) any later version"): ["GPL-2.0-or-later"],
+        gnu.format("program", "", "version 2 of the License"): ["GPL-2.0-only"],
+        gnu.format("library", "Lesser ", "either\n# version 2.1 of the License, or (at your option) any later version"): ["LGPL-2.1-or-later"],
+        "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1-only"],
+        "This program is licensed under the GNU Affero General Public License v3.0.": ["AGPL-3.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"
+        " that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and"
+        " redistribute it freely, subject to the following restrictions:\n\n1. The origin of this software must not be misrepresented; you": ["Zlib"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under CC0 1.0 Universal.": ["CC0-1.0"],
+        "The bridge is under repair. We were licensed under protest.": [],
+        "See the MIT license of another project, which does not apply.": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.scan_licenses(df).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))
