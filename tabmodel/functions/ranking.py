@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 from tabmodel.session import materialize
 
 # Target rows per ordered bucket when Spark's range partitioning makes them.
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PERBUCKET = 1_000_000
 
-_BUCKET = "_ord_bucket"
+BUCKET = "_ord_bucket"
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def range_buckets(df: DataFrame, order: Sequence[str | Column], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def range_buckets(df: DataFrame, order: Sequence[str | Column], rows_per_bucket: int = ROWS_PERBUCKET) -> DataFrame:
     """Add ``_ord_bucket``: the index of the key range holding each row.
 
     Buckets come from ``repartitionByRange`` and are frozen by a checkpoint,
@@ -36,7 +36,7 @@ def range_buckets(df: DataFrame, order: Sequence[str | Column], rows_per_bucket:
     """
     n = df.count()
     parts = max(1, math.ceil(n / rows_per_bucket))
-    ranged = df.repartitionByRange(parts, *_cols(order)).withColumn(_BUCKET, F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *_cols(order)).withColumn(BUCKET, F.spark_partition_id())
     return materialize(ranged)
 
 
@@ -54,15 +54,15 @@ def ordered_positions(
     an unspecified order, so callers pass a unique order.
     """
     by = list(by)
-    staged = df.withColumn(_BUCKET, bucket) if bucket is not None else range_buckets(df, order)
-    counts = staged.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*by, _BUCKET).orderBy(*_cols(order))
+    staged = df.withColumn(BUCKET, bucket) if bucket is not None else range_buckets(df, order)
+    counts = staged.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*by, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*by, BUCKET).orderBy(*_cols(order))
     return (
-        staged.join(offsets, [*by, _BUCKET])
+        staged.join(offsets, [*by, BUCKET])
         .withColumn(name, F.col("_offset") + F.row_number().over(inner) - 1)
-        .drop(_BUCKET, "_offset")
+        .drop(BUCKET, "_offset")
     )
 
 
@@ -80,15 +80,15 @@ def totals_before(
     score).  ``bucket`` is as in :func:`ordered_positions`.
     """
     by = list(by)
-    staged = df.withColumn(_BUCKET, bucket) if bucket is not None else range_buckets(df, [order])
-    totals = staged.groupBy(*by, _BUCKET).agg(F.sum(value).alias("_t"))
-    before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, _BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
-    inner = Window.partitionBy(*by, _BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.withColumn(BUCKET, bucket) if bucket is not None else range_buckets(df, [order])
+    totals = staged.groupBy(*by, BUCKET).agg(F.sum(value).alias("_t"))
+    before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, BUCKET, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    inner = Window.partitionBy(*by, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        staged.join(offsets, [*by, _BUCKET])
+        staged.join(offsets, [*by, BUCKET])
         .withColumn(name, F.col("_offset") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
-        .drop(_BUCKET, "_offset")
+        .drop(BUCKET, "_offset")
     )
 
 

@@ -7,15 +7,21 @@ is an ordinary ``select`` that Catalyst prunes down to the scan.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabmodel.functions.ranking import BUCKET, range_buckets
 from tabmodel.functions.text import SUPPRESSION_MARKER, missing_cell, missing_value
 
+# Rows by position up to here are found by a top-k in one task.
+NEAR_START = 100_000
+
 
 def qcol(name: str) -> Column:
     """Column by exact name, safe for names holding dots, spaces or backticks."""
@@ -130,12 +136,32 @@ def _null_safe_match(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [qcol(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(columns)])
 
 
+def _drop_within_ranges(df: DataFrame, positions: Sequence[int], order: Sequence[Column]) -> DataFrame:
+    """Remove rows by sorted position; only key ranges that hold one are sorted."""
+    ranged = range_buckets(df, order)
+    sizes = ranged.groupBy(BUCKET).count().orderBy(BUCKET).collect()  # one row per range
+    starts = [0, *accumulate(r["count"] for r in sizes)]
+    within: dict[int, list[int]] = {}
+    for p in positions:
+        if p < starts[-1]:
+            i = bisect_right(starts, p) - 1
+            within.setdefault(sizes[i][BUCKET], []).append(p - starts[i])
+    if not within:
+        return df
+    at = F.row_number().over(Window.partitionBy(BUCKET).orderBy(*order)) - 1
+    touched = ranged.filter(F.col(BUCKET).isin(list(within))).withColumn("_position", at)
+    chosen = reduce(lambda a, b: a | b, [(F.col(BUCKET) == b) & F.col("_position").isin(found) for b, found in within.items()])
+    left = touched.filter(~chosen).drop("_position")
+    return ranged.filter(~F.col(BUCKET).isin(list(within))).unionByName(left).drop(BUCKET)
+
+
 def drop_rows_by_position(df: DataFrame, positions: Iterable[int], order: Sequence[str]) -> DataFrame:
     """Remove the rows at 0-based ``positions`` of ``order``; keep the rest.
 
-    Only the first ``max(positions) + 1`` rows are ordered (a bounded top-k);
-    the chosen rows are then removed as a multiset, so dropping one of two
-    identical rows leaves the other.  Positions past the end remove nothing.
+    Positions near the start take a bounded top-k, whose chosen rows are removed
+    as a multiset.  For deeper ones the table is dealt into key ranges, whose sizes
+    tell where each position lies, and only those ranges are sorted.  Dropping one
+    of two identical rows leaves the other.  Positions past the end remove nothing.
     """
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
     if not wanted:
@@ -143,6 +169,8 @@ def drop_rows_by_position(df: DataFrame, positions: Iterable[int], order: Sequen
     names = df.columns
     tie_break = [qcol(c).asc_nulls_first() for c in names]
     order_cols = [qcol(c).asc_nulls_first() for c in order] + tie_break
+    if wanted[-1] >= NEAR_START:
+        return _drop_within_ranges(df, wanted, order_cols)
     head = df.orderBy(*order_cols).limit(wanted[-1] + 1)
     at = F.row_number().over(Window.orderBy(*order_cols)) - 1
     chosen = head.withColumn("_position", at).filter(F.col("_position").isin(wanted)).drop("_position")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tabmodel.functions import ranking
 from tabmodel.operators import clean, knn, metrics, profile, relational, split, stats, svm, validate
 
 
@@ -295,6 +296,16 @@ def test_drop_named_fails_on_unknown(spark):
         clean.drop_named_columns(df, ["zzz"])
 
 
+def test_drop_rows_at_any_depth_sorts_only_their_ranges(spark, monkeypatch):
+    monkeypatch.setattr(clean, "NEAR_START", 0)
+    monkeypatch.setattr(clean, "range_buckets", lambda df, order: ranking.range_buckets(df, order, rows_per_bucket=40))
+    keys = sorted((i * 7 % 101 for i in range(400)))
+    df = spark.createDataFrame([(k if k else None, "x") for k in keys], "k int, v string").repartition(3)
+    for positions in ([200], [0, 3, 399, 400, 57], [1000]):
+        left = sorted(r.k or 0 for r in clean.drop_rows_by_position(df, positions, ["k"]).collect())
+        assert left == [k for i, k in enumerate(keys) if i not in positions]
+
+
 def test_drop_rows_by_position_keeps_one_of_two_copies(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
     out = clean.drop_rows_by_position(df, [1], ["k"])
