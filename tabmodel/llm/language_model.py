@@ -57,8 +57,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in small_batches(batches, limit=4 * SLICE_BYTES):
-            for _, _, hashes, _ in _word_hashes(batch, hasher, 4 * SLICE_BYTES):
+        for batch in small_batches(batches, limit=8 * SLICE_BYTES):
+            for _, _, hashes, _ in _word_hashes(batch, hasher, 8 * SLICE_BYTES):
                 words, n = np.unique(hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], names=["word", "n"])
 
