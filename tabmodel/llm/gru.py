@@ -34,25 +34,31 @@ def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, targets:
 
 
 class RecurrentModel:
-    """Predicts the next of ``classes`` x ``size`` tokens, numbered class by class.
+    """Predicts the next token; tokens are numbered from 0, by falling frequency or nearly so.
 
     A token's probability is its class's times its own within the class, so a
-    step costs two small softmaxes.  The state starts at zero with every text.
+    step costs two small softmaxes.  Classes are runs of tokens with about equal
+    sums of root frequencies, which keeps those of frequent tokens the smallest.
+    The state starts at zero with every text.
     """
 
-    def __init__(self, classes: int, size: int, hidden: int, frequencies: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, frequencies: np.ndarray, hidden: int, classes: int, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
-        self.classes, self.size, self.hidden = classes, size, hidden
-        n = classes * size
-        share = np.maximum(frequencies.reshape(classes, size).astype(np.float64), 0.01)
+        n, self.hidden = len(frequencies), hidden
+        counts = np.maximum(frequencies.astype(np.float64), 0.01)
+        mass = np.sqrt(counts)
+        place = (np.cumsum(mass) - mass / 2) / mass.sum() * classes
+        self.first = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
+        self.class_of = np.repeat(np.arange(len(self.first)), np.diff(self.first, append=n))
+        share = np.add.reduceat(counts, self.first)
 
         def small(*shape: int) -> np.ndarray:
             return (rng.standard_normal(shape) * 0.1).astype(np.float32)
 
         self.weights = {
             "input": small(n, 3 * hidden), "state": small(hidden, 3 * hidden),
-            "class": small(classes, hidden) * 0, "class_bias": np.log(share.sum(axis=1) / share.sum()).astype(np.float32),
-            "word": small(classes, size, hidden) * 0, "word_bias": np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32),
+            "class": small(len(share), hidden) * 0, "class_bias": np.log(share / share.sum()).astype(np.float32),
+            "word": small(n, hidden) * 0, "word_bias": np.log(counts / share[self.class_of]).astype(np.float32),
         }
         self.scale = {k: np.full_like(w, 1e-3) for k, w in self.weights.items()}
 
@@ -71,7 +77,7 @@ class RecurrentModel:
 
     def _step(self, tokens: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         d = self.hidden
-        a, g = self.weights["input"][tokens], h @ self.weights["state"]
+        a, g = self.weights["input"].take(tokens, axis=0), h @ self.weights["state"]
         gates = _sigmoid(a[:, : 2 * d] + g[:, : 2 * d])
         z, r, gn = gates[:, :d], gates[:, d:], g[:, 2 * d :]
         n = np.tanh(a[:, 2 * d :] + r * gn)
@@ -81,24 +87,27 @@ class RecurrentModel:
         """Natural log probability of each target; with ``learn``, also gradients of its negative."""
         w = self.weights
         # Sorted by class, so that each class finds its targets side by side.
-        order = np.argsort((targets // self.size).astype(np.uint16), kind="stable")
-        states, targets = states[order], targets[order]
-        classes, words = targets // self.size, targets % self.size
+        order = np.argsort(self.class_of[targets].astype(np.uint16), kind="stable")
+        states, targets = states.take(order, axis=0), targets[order]
+        classes = self.class_of[targets]
         p, sorted_out = _softmax(states, w["class"], w["class_bias"], classes)
         slope = None
         if learn is not None:
-            learn["class"], learn["class_bias"] = p.T @ states, p.sum(axis=0)
+            learn["class"], learn["class_bias"] = p.T @ states, np.ones(len(p), dtype=p.dtype) @ p
             learn["word"], learn["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
             slope = p @ w["class"]
-        bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
-        for c, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            if a == b:
+        bounds = np.searchsorted(classes, np.arange(len(self.first) + 1)).tolist()
+        tokens = [*self.first.tolist(), len(self.class_of)]
+        for a, b, low, high in zip(bounds[:-1], bounds[1:], tokens[:-1], tokens[1:], strict=True):
+            # The only token of a class is certain once the class is.
+            if a == b or high - low == 1:
                 continue
-            p, found = _softmax(states[a:b], w["word"][c], w["word_bias"][c], words[a:b])
+            inside = w["word"][low:high]
+            p, found = _softmax(states[a:b], inside, w["word_bias"][low:high], targets[a:b] - low)
             sorted_out[a:b] += found
             if learn is not None:
-                learn["word"][c], learn["word_bias"][c] = p.T @ states[a:b], p.sum(axis=0)
-                slope[a:b] += p @ w["word"][c]
+                learn["word"][low:high], learn["word_bias"][low:high] = p.T @ states[a:b], np.ones(b - a, dtype=p.dtype) @ p
+                slope[a:b] += p @ inside
         out = np.empty_like(sorted_out)
         out[order] = sorted_out
         if slope is not None:
@@ -151,12 +160,16 @@ class RecurrentModel:
             np.multiply(dn, r, out=through[:, 2 * width :])
             carried = (d * z + through @ state.T) * (inputs[i] != end)[:, None].astype(np.float32)
         learn["state"] = np.concatenate([h for h, *_ in kept]).T @ at_states.reshape(-1, 3 * width)
-        tokens = inputs.ravel()
-        order = np.argsort(tokens, kind="stable")
-        opens = np.flatnonzero(np.diff(tokens[order], prepend=-1))
-        by_token = np.ascontiguousarray(at_inputs.reshape(-1, 3 * width)[order].T)
+        tokens, at_inputs = inputs.ravel(), at_inputs.reshape(-1, 3 * width)
         learn["input"] = np.zeros_like(self.weights["input"])
-        learn["input"][tokens[order[opens]]] = np.add.reduceat(by_token, opens, axis=1).T
+        # Token 0 is the most frequent by far, so its rows are added up without sorting them.
+        learn["input"][0] = (tokens == 0).astype(np.float32) @ at_inputs
+        others = np.flatnonzero(tokens)
+        order = others[np.argsort(tokens[others].astype(np.uint16), kind="stable")]
+        if len(order):
+            opens = np.flatnonzero(np.diff(tokens[order], prepend=0))
+            by_token = np.ascontiguousarray(at_inputs.take(order, axis=0).T)
+            learn["input"][tokens[order[opens]]] = np.add.reduceat(by_token, opens, axis=1).T
 
     def score(self, texts: Sequence[np.ndarray], end: int) -> np.ndarray:
         """Log10 probability of each text, every one a run of tokens that closes with ``end``.

@@ -32,7 +32,9 @@ from tabmodel.llm.words import SLICE_BYTES, WordHasher, encoded, slices_by_bytes
 from tabmodel.session import scratch_dir, ship_package, write_table
 
 HEAD_WORDS = 1 << 19
-CLASSES = 64
+# Tokens of the network, and the classes they are sorted into.
+TOKENS = 4096
+CLASSES = 48
 HIDDEN = 24
 # The network's first two tokens; words follow by falling frequency.
 OTHER, END = 0, 1
@@ -96,7 +98,7 @@ def frequent_words(counts: DataFrame, n_documents: int) -> Vocabulary:
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     head = counts.filter(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     tokens = np.full(len(head), OTHER, dtype=np.int64)
-    covered = min(len(head), CLASSES * CLASSES - 2)
+    covered = min(len(head), TOKENS - 2)
     tokens[:covered] = np.arange(covered) + 2
     order = np.argsort(head["word"].to_numpy())
     return Vocabulary(
@@ -187,12 +189,12 @@ def fit_network(docs: DataFrame, vocabulary: Vocabulary) -> tuple[bytes, int]:
 
 
 def _network(vocabulary: Vocabulary) -> RecurrentModel:
-    frequencies = np.zeros(CLASSES * CLASSES)
+    frequencies = np.zeros(TOKENS)
     inside = vocabulary.tokens != OTHER
     frequencies[vocabulary.tokens[inside]] = vocabulary.counts[inside]
     frequencies[END] = vocabulary.n_ends
     frequencies[OTHER] = vocabulary.n_tokens - frequencies.sum()
-    return RecurrentModel(CLASSES, CLASSES, HIDDEN, frequencies)
+    return RecurrentModel(frequencies, HIDDEN, CLASSES)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

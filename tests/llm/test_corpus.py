@@ -344,13 +344,14 @@ def test_gradients_match_small_changes():
     from tabmodel.llm.gru import RecurrentModel
 
     rng = np.random.default_rng(1)
-    model = RecurrentModel(3, 3, 4, np.arange(1.0, 10))
+    model = RecurrentModel(np.arange(9.0, 0, -1), 4, 3)
+    assert model.first.tolist() == [0, 2, 5]
     for w in model.weights.values():
         w += rng.standard_normal(w.shape).astype(np.float32) * 0.3
     states, targets = rng.uniform(-1, 1, (20, 4)).astype(np.float32), rng.integers(0, 9, 20)
     learn: dict = {}
     out, slope = model._predict(states, targets, learn)
-    for name, at in (("class", (1, 2)), ("word", (2, 1, 3)), ("word_bias", (0, 1))):
+    for name, at in (("class", (1, 2)), ("word", (7, 3)), ("word_bias", (1,))):
         before = model.weights[name][at]
         sums = []
         for step in (0.01, -0.01):
