@@ -97,6 +97,22 @@ def unit_interval_bucket(score: Column, bins: int = 1 << 16) -> Column:
     return F.least(F.greatest(F.floor(score * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
 
 
+def quantile_buckets(df: DataFrame, order: str, name: str = "quantile_bucket", levels: int = 10) -> DataFrame:
+    """Add ``name``: a monotone bucket of ``order`` that holds about one of ``2 ** levels`` equal shares of the rows.
+
+    The borders are approximate quantiles of all rows, so crowded values spread
+    over as many buckets as even ones.  Equal values share a bucket; nulls are
+    in the first one.
+    """
+    n = 1 << levels
+    shares = F.array(*[F.lit(i / n) for i in range(1, n)])
+    borders = df.select(F.percentile_approx(order, shares, 10 * n)).scalar()
+    # Binary search for the number of borders that are not above the value.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(levels))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_borders", at + step - 1) <= F.col(order), at + step).otherwise(at))
+    return df.withColumn("_borders", borders).withColumn(name, found).drop("_borders")
+
+
 def hex_prefix_bucket(hex_digest: Column, digits: int = 4) -> Column:
     """Monotone bucket of a lower-case hex digest: the value of its first digits."""
     return F.conv(F.substring(hex_digest, 1, digits), 16, 10).cast("int")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabmodel.functions.ranking import totals_before, unit_interval_bucket
+from tabmodel.functions.ranking import quantile_buckets, totals_before, unit_interval_bucket
 
 
 def _ratio(num, den):
@@ -43,21 +43,21 @@ def rates(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_auc(preds: DataFrame, label: str = "label", score: str = "probability",
-            by: Sequence[str] = (), unit_scores: bool = True) -> DataFrame:
+            by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC per group; tied scores count half.
 
     AUC is the sum over distinct scores of positives there times (negatives
     below + half the negatives there), over P x N.  Negatives below each
     score come from bucket offsets and a running sum inside each bucket,
-    so no task holds a whole group.  ``unit_scores`` says scores lie in
-    [0, 1], which gives fixed buckets; otherwise range buckets are made.
+    so no task holds a whole group.  Buckets follow the scores' quantiles, so
+    scores of any range, however crowded, spread over many tasks.
     """
     by = list(by)
     y = F.col(label)
     per_score = preds.groupBy(*by, F.col(score).alias("_score")).agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
-    bucket = unit_interval_bucket(F.col("_score")) if unit_scores else None
-    below = totals_before(per_score, "_neg", "_score", by=by, bucket=bucket, name="_below")
+    placed = quantile_buckets(per_score, "_score", "_place")
+    below = totals_before(placed, "_neg", "_score", by=by, bucket=F.col("_place"), name="_below")
     return below.groupBy(*by).agg(
         F.sum(F.col("_pos") * (F.col("_below") + F.col("_neg") / 2.0)).alias("_area"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
@@ -66,7 +66,7 @@ def roc_auc(preds: DataFrame, label: str = "label", score: str = "probability",
 
 
 def roc_points(preds: DataFrame, label: str = "label", score: str = "probability", by: Sequence[str] = ()) -> DataFrame:
-    """The ROC curve per group: one row per distinct score in [0, 1], taken as the ``threshold``.
+    """The ROC curve per group: one row per distinct score, taken as the ``threshold``.
 
     ``tp`` and ``fp`` count rows of class 1 and 0 that score at least the
     threshold; ``tpr`` and ``fpr`` are their shares of each class, null for a
@@ -76,8 +76,9 @@ def roc_points(preds: DataFrame, label: str = "label", score: str = "probability
     y = F.col(label)
     points = preds.groupBy(*by, F.col(score).alias("threshold")).agg(F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"))
     totals = points.groupBy(*by).agg(F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"))
+    points = quantile_buckets(points, "threshold", "_place")
     for value in ("_pos", "_neg"):
-        points = totals_before(points, value, "threshold", by=by, bucket=unit_interval_bucket(F.col("threshold")), name=f"{value}_below")
+        points = totals_before(points, value, "threshold", by=by, bucket=F.col("_place"), name=f"{value}_below")
     tp, fp = F.col("_p") - F.col("_pos_below"), F.col("_n") - F.col("_neg_below")
     return points.join(F.broadcast(totals), by).select(
         *by, "threshold", tp.alias("tp"), fp.alias("fp"), _ratio_or_null(tp, F.col("_p")).alias("tpr"), _ratio_or_null(fp, F.col("_n")).alias("fpr"))

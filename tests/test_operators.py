@@ -182,6 +182,20 @@ def test_knn_rejects_nulls_and_large_k(spark):
         knn.nearest_neighbours(bad, train, "key", ["x"], "label", 2).collect()
 
 
+def test_crowded_scores_spread_over_many_buckets(spark):
+    """Scores within 0.001 of each other, far outside 0 to 1, with ties, in groups of very different size."""
+    rng = np.random.default_rng(3)
+    rows = [("large", 7 + int(x) * 1e-7, int(y)) for x, y in zip(rng.integers(0, 10_000, 8_000), rng.integers(0, 2, 8_000))]
+    rows += [("small", 7 + int(x) * 1e-7, int(x > 5)) for x in rng.integers(0, 10, 30)]
+    df = spark.createDataFrame(rows, "model string, probability double, label int")
+    sizes = [r["count"] for r in ranking.quantile_buckets(df, "probability").groupBy("quantile_bucket").count().collect()]
+    assert len(sizes) > 900 and max(sizes) < 60
+    for r in metrics.roc_auc(df, by=["model"]).collect():
+        scores = {y: np.array([s for m, s, t in rows if m == r.model and t == y]) for y in (0, 1)}
+        above = np.sign(scores[1][:, None] - scores[0][None, :])
+        assert r.auc == pytest.approx((above.mean() + 1) / 2, abs=1e-12)
+
+
 def test_roc_points_hold_the_area(spark):
     rng = np.random.default_rng(4)
     rows = [(g, int(y), float(p)) for g in "ab" for y, p in zip(rng.integers(0, 2, 400), rng.integers(0, 30, 400) / 30, strict=True)] + [("c", 1, 0.5)]
