@@ -272,6 +272,20 @@ def test_svm_solution_meets_the_optimality_conditions(spark, c):
     assert np.allclose([scored[r[0]] for r in rows], f, atol=1e-8)
 
 
+def test_one_pass_sums_the_newton_systems_of_several_fits(spark):
+    rng = np.random.default_rng(3)
+    xs, y = rng.normal(size=(200, 2)), np.where(rng.random(200) < 0.4, 1.0, -1.0)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(xs, y)], "_x0 double, _x1 double, _y double").repartition(3)
+    fmap = svm.FeatureMap(xs[:150], rng.normal(size=(150, 140)) / 12, 0.5)
+    shared = spark.sparkContext.broadcast((fmap.landmarks, fmap.projection, fmap.gamma, fmap.kernel))
+    points = {0: np.zeros(141), 1: rng.normal(size=141)}
+    found = svm._newton_sums(df, shared, 140, points)
+    for i, point in points.items():
+        z = np.column_stack([fmap.transform_array(xs), np.ones(200)])
+        active = np.column_stack([z, z @ point - y])[y * (z @ point) < 1]
+        assert np.allclose(found[i], active.T @ active)
+
+
 def test_svm_on_one_class_scores_every_row_that_class(spark):
     rows = [(f"k{i}", float(i % 7), float(i % 3), 1) for i in range(25)] + [("k99", 0.0, 0.0, 1)]
     df = spark.createDataFrame(rows, "key string, a double, b double, label int")
