@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import time
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabmodel.functions import ranking
 from tabmodel.operators import clean, knn, metrics, profile, relational, split, stats, svm, validate
+from tabmodel.session import run_concurrently, ship_package
 
 
 def test_label_bound_is_inclusive_and_missing_gives_zero(spark):
@@ -214,6 +217,18 @@ def test_roc_points_hold_the_area(spark):
             assert np.trapezoid(y, x) == pytest.approx(auc[model])
 
 
+def test_concurrent_fits_ship_the_package_once():
+    added = []
+
+    def add(archive):
+        time.sleep(0.05)
+        added.append(archive)
+
+    fake = SimpleNamespace(sparkContext=SimpleNamespace(applicationId="made up for this test", addPyFile=add))
+    run_concurrently([lambda: ship_package(fake)] * 6)
+    assert len(added) == 1
+
+
 def test_gamma_rules(spark):
     df = spark.createDataFrame([(0.0, 10.0), (2.0, 20.0)], "a double, b double")
     v = svm.gamma_values(df, ["a", "b"])
