@@ -247,6 +247,15 @@ def test_nystroem_map_reproduces_kernel_when_all_rows_are_landmarks(spark):
     assert np.allclose(phi @ phi.T, kernel, atol=1e-6)
 
 
+def test_rbf_kernel_is_exact_for_columns_of_any_size():
+    # A column of areas in square metres hides the rest, except between rows of nearly the same area.
+    rng = np.random.default_rng(8)
+    xs = np.column_stack([rng.integers(1, 5, 600) * 1e9 + rng.normal(size=600), rng.normal(size=(600, 3))])
+    for rows in (xs, xs - [3e9, 0, 0, 0], xs[:, 1:], xs[:, 1:] + 1e6):
+        expected = np.exp(-0.25 * ((rows[:, None, :] - rows[None, :300, :]) ** 2).sum(axis=2))
+        assert np.abs(svm.kernel_matrix(rows, rows[:300], "rbf", 0.25) - expected).max() < 1e-11
+
+
 def test_rbf_svm_separates_rings(spark):
     rng = np.random.default_rng(5)
     rows = []
