@@ -229,6 +229,15 @@ def test_concurrent_fits_ship_the_package_once():
     assert len(added) == 1
 
 
+def test_tasks_that_rank_neighbours_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(knn, "MAX_VISITORS", 100)
+    monkeypatch.setattr(knn, "CANDIDATE_ROWS", 20)
+    df = spark.createDataFrame([(f"k{i:03d}", float(i), i % 2) for i in range(400)], "key string, x double, label int")
+    found = knn.nearest_neighbours(df, df, "key", ["x"], "label", 2)
+    assert found.rdd.getNumPartitions() >= 400 * 2 // 20
+    assert {(r["query_key"], r["neighbour_key"]) for r in found.filter("rank = 1").collect()} == {(f"k{i:03d}",) * 2 for i in range(400)}
+
+
 def test_gamma_rules(spark):
     df = spark.createDataFrame([(0.0, 10.0), (2.0, 20.0)], "a double, b double")
     v = svm.gamma_values(df, ["a", "b"])
