@@ -10,6 +10,8 @@ ACCESS_FLAGS = {
     "LILATracts_1And10": "residents_1_and_10", "LILATracts_halfAnd10": "residents_half_and_10",
     "LILATracts_1And20": "residents_1_and_20", "LILATracts_Vehicle": "residents_vehicle",
 }
+# Tract columns that the count needs.
+COLUMNS = ("State", "County", "Pop2010", *ACCESS_FLAGS)
 
 
 def residents_by_level(tracts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import time
+import tracemalloc
+from datetime import datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabmodel.functions import ranking
-from tabmodel.operators import clean, knn, metrics, profile, relational, split, stats, svm, validate
+from tabmodel.operators import access, clean, knn, metrics, profile, relational, split, stats, svm, validate
+from tabmodel.plans import jobs
 from tabmodel.session import run_concurrently, ship_package
 
 
@@ -404,3 +407,29 @@ def test_rollup_leaves_out_incomplete_columns_and_rows_without_area(spark):
     rolled = rollup_tracts(spark.createDataFrame(rows, "State string, Pop2010 long, Urban long"))
     assert rolled.columns == ["State", "Pop2010"]
     assert sorted(map(tuple, rolled.collect())) == [("A", 3), ("B", 3)]
+
+
+def test_neighbour_search_holds_few_distances_at_once():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 2))
+    q = pd.DataFrame({"_qk": [f"q{i}" for i in range(4000)], "_f0": x[:, 0], "_f1": x[:, 1]})
+    t = pd.DataFrame({"_tk": [f"t{i:04d}" for i in range(2000)], "_tl": 0, "_f0": x[:2000, 0], "_f1": x[:2000, 1]})
+    tracemalloc.start()
+    found = knn._local_best(3, 2, False)(q, t)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 * len(q)
+    assert peak < 8 * 2000 * 2000
+
+
+def test_residents_are_counted_from_the_columns_they_need(spark, tmp_path):
+    columns = "CensusTract long, released_at timestamp, source_file string, PovertyRate double, State string, County string, Pop2010 long, " + ", ".join(
+        f"{flag} long" for flag in access.ACCESS_FLAGS)
+    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    rows = [(1, early, "a", 1.0, "S", "C", 10, 1, 0, 0, 0), (1, late, "b", 1.0, "S", "C", 30, 1, 0, 0, 0), (2, early, "c", 1.0, "S", "C", 5, 0, 0, 0, 0)]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/food_access_tracts.parquet")
+    found = jobs.residents_without_food_access(spark, str(tmp_path))
+    assert {(r["level"], r["n_tracts"], r["residents"], r["residents_1_and_10"]) for r in found.collect()} == {
+        (level, 2, 35, 30) for level in ("county", "area", "all")}
+    merged = spark.read.parquet(*found.inputFiles())
+    assert "PovertyRate" not in merged.columns
