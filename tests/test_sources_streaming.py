@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,3 +200,15 @@ def test_faulty_workbooks_give_no_rows(spark):
     files = spark.createDataFrame([("good", good), ("typed over", typed_over), ("cut off", good[:200])], "path string, content binary")
     found = xlsx.decode_workbooks(files, schema).groupBy(xlsx.PATH).agg(F.count("n"), F.count(xlsx.ERROR)).collect()
     assert {tuple(r) for r in found} == {("good", 2, 0), ("typed over", 0, 1), ("cut off", 0, 1)}
+
+
+def test_workbooks_are_parsed_once(monkeypatch):
+    parsed, parse = [], xlsx.decode_first_sheet
+    monkeypatch.setattr(xlsx, "decode_first_sheet", lambda data: parsed.append(1) or parse(data))
+    monkeypatch.setattr(xlsx, "DECODE_BATCH_ROWS", 2)
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("t", T.StringType())])
+    data = xlsx.encode_workbook([("s", ["t", "n"], [["a", 1], [None, 2.0], ["c", None]])])
+    files = pa.RecordBatch.from_pydict({"path": ["p"], "content": [data]})
+    rows = [tuple(r.values()) for batch in xlsx._decoder(schema)([files]) for r in batch.to_pylist()]
+    assert rows == [("1", "a", "p", 2, None), ("2.0", None, "p", 3, None), (None, "c", "p", 4, None)]
+    assert len(parsed) == 1
