@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabmodel.operators import svm
+from tabmodel.operators.metrics import holdout_scores, roc_points
 from tabmodel.plans import jobs, models
 from tabmodel.plans.study import Study
 from tabmodel.plans.prepare import LABEL
@@ -116,3 +117,18 @@ def test_sigmoid_never_falls():
     assert svm.increasing_sigmoid({"a": -2.0, "b": 0.5, "n_pos": 3, "n_neg": 4}) == (-2.0, 0.5)
     a, b = svm.increasing_sigmoid({"a": 2.95, "b": 0.5, "n_pos": 10, "n_neg": 10})
     assert a == 0.0 and abs(b) < 1e-12
+
+
+def test_curves_and_scores_do_not_predict_again(spark):
+    predicted = spark.sparkContext.accumulator(0)
+
+    def predict(batches):
+        for pdf in batches:
+            predicted.add(len(pdf))
+            yield pdf
+
+    rows = spark.createDataFrame([(i % 2, i / 40, int(i > 20)) for i in range(40)], f"{LABEL} int, probability double, prediction int")
+    found = models.side_by_side({"a": rows.mapInPandas(predict, rows.schema), "b": rows})
+    assert roc_points(found, LABEL, "probability", ["model"]).count() == 80
+    assert {r["model"] for r in holdout_scores(found, LABEL, "prediction", "probability", ["model"]).collect()} == {"a", "b"}
+    assert predicted.value == 40
