@@ -148,20 +148,21 @@ def compare_models_train_tuned(spark: SparkSession, folder: str) -> DataFrame:
     counts = models.svm_fold_counts(inner, feats, models.SVM_SETTINGS)
     _, c, gamma = models.SVM_SETTINGS[models.by_mean_f1(counts, models.SVM_SETTINGS)[0][0]]
 
-    def scored(model, predictions, k=None, weights=None, c=None, gamma=None):
-        return holdout_scores(predictions, LABEL, "prediction", "probability").select(
-            F.lit(model).alias("model"), F.lit(k).cast("int").alias("n_neighbors"),
-            F.lit(weights).cast("string").alias("weights"), F.lit(c).cast("double").alias("C"),
-            F.lit(gamma).cast("string").alias("gamma"), "accuracy", "precision", "recall", "auc")
-
     base_k, base_c, base_gamma = knn_study.BASELINE_K, models.SVM_BASELINE_C, models.SVM_BASELINE_GAMMA
-    return reduce(DataFrame.unionByName, [
-        scored("knn_baseline", knn_study.holdout_predictions(study, feats, base_k, "uniform"), base_k, "uniform"),
-        scored("knn_tuned", knn_study.holdout_predictions(study, feats, k, weights), k, weights),
-        scored("svm_baseline", models.svm_baseline_predictions(spark, folder), c=base_c, gamma=base_gamma),
-        scored("svm_tuned", models.fitted_svm_predictions(study, c, gamma), c=c, gamma=gamma),
-        scored("random_forest", models.random_forest_predictions(spark, folder)),
-    ])
+    near = knn_study.shared_neighbours(study, feats, base_k, k)
+    scores = holdout_scores(models.side_by_side({
+        "knn_baseline": knn_study.holdout_predictions(study, feats, base_k, "uniform", neighbours=near),
+        "knn_tuned": knn_study.holdout_predictions(study, feats, k, weights, neighbours=near),
+        "svm_baseline": models.svm_baseline_predictions(spark, folder),
+        "svm_tuned": models.fitted_svm_predictions(study, c, gamma),
+        "random_forest": models.random_forest_predictions(spark, folder),
+    }), LABEL, "prediction", "probability", ["model"])
+    settings = spark.createDataFrame([
+        ("knn_baseline", base_k, "uniform", None, None), ("knn_tuned", k, weights, None, None),
+        ("svm_baseline", None, None, base_c, base_gamma), ("svm_tuned", None, None, c, gamma),
+        ("random_forest", None, None, None, None),
+    ], "model string, n_neighbors int, weights string, C double, gamma string")
+    return settings.join(scores, "model")
 
 
 def predict_unlabelled_areas(spark: SparkSession, folder: str) -> DataFrame:

@@ -322,6 +322,12 @@ def test_one_pass_sums_the_newton_systems_of_several_fits(spark):
         assert np.allclose(found[i], active.T @ active)
 
 
+def test_neighbour_search_spreads_a_large_table_over_all_cores(spark):
+    df = spark.range(20_000).select(F.col("id").cast("string").alias("key")).coalesce(1)
+    assert knn._spread(df, "key", 20_000).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert knn._spread(df, "key", 100).rdd.getNumPartitions() == 1
+
+
 def test_svm_on_one_class_scores_every_row_that_class(spark):
     rows = [(f"k{i}", float(i % 7), float(i % 3), 1) for i in range(25)] + [("k99", 0.0, 0.0, 1)]
     df = spark.createDataFrame(rows, "key string, a double, b double, label int")
